@@ -25,6 +25,7 @@ from fincairn.functions.names import normalize_names, quote
 from fincairn.functions.timecalc import micros, offset_time, ts_literal, utc
 from fincairn.operators.asof import latest_per_key, point_in_time_join
 from fincairn.operators.ordering import consecutive_row_number
+from fincairn.sources.files import save_table
 
 log = logging.getLogger(__name__)
 
@@ -175,7 +176,7 @@ def offline_store_load(spark: SparkSession, feature_table: DataFrame, table_name
     train = stamp_split(renamed.where(F.col(lab).isNotNull()), "train", now)
     test = stamp_split(renamed.where(F.col(lab).isNull()), "test", now)
     stored = train.unionByName(test).drop("split")
-    stored.write.mode("overwrite").format("parquet").saveAsTable(table_name)
+    save_table(stored, table_name)
     table = spark.table(table_name)
     counts = table.groupBy(F.when(F.col(lab).isNotNull(), "train").otherwise("test").alias("s")).count().collect()
     per = {r["s"]: r["count"] for r in counts}

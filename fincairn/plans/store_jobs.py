@@ -17,7 +17,7 @@ from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
 from fincairn.plans.feature_jobs import feature_table
 from fincairn.session import fresh_path
-from fincairn.sources.files import read_raw
+from fincairn.sources.files import read_raw, save_table
 
 NOW = "2026-06-01T00:00:00Z"
 STORE_TABLE = "applicant_feature_store"
@@ -89,7 +89,7 @@ def features_as_of_now(spark: SparkSession, folder: str) -> DataFrame:
 def driver_stats_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save the hourly driver statistics as a managed table and read it back by name."""
     stats = read_raw(spark, folder, "driver_stats")
-    stats.write.mode("overwrite").format("parquet").saveAsTable(DRIVER_TABLE)
+    save_table(stats, DRIVER_TABLE)
     return spark.table(DRIVER_TABLE)
 
 

@@ -90,8 +90,23 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def save_table(df: DataFrame, name: str) -> None:
-    """Replace a managed Parquet table in the session catalog."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Replace the content of a Parquet table in the session catalog.
+
+    A session whose catalog lives in memory forgets its tables while their
+    folders stay in the warehouse.  When such a folder is in the way, the
+    table is registered over it and its content replaced, so the table name
+    keeps working across sessions.
+    """
+    spark = df.sparkSession
+    try:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+    location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    df.write.mode("overwrite").insertInto(name, overwrite=True)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
