@@ -21,7 +21,7 @@ from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number, head_rows, unique_row_id, zip_with_index
 from fincairn.operators.reshape import to_long, to_long_typed
 from fincairn.plans import credit
-from fincairn.session import work_path
+from fincairn.session import input_tag, run_path
 from fincairn.sources import schemas
 from fincairn.sources.files import read_raw, read_raw_tables, write_parquet
 
@@ -76,8 +76,8 @@ def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:
     return to_long(credit.credit_card_block(t["credit_card_balance"], vocab), [KEY])
 
 
-def feature_table_dir(spark: SparkSession, name: str = "applicant_features") -> str:
-    return work_path(spark, name)
+def feature_table_dir(spark: SparkSession, folder: str, name: str = "applicant_features") -> str:
+    return run_path(spark, input_tag(folder), name)
 
 
 def capped_tables(tables: dict[str, DataFrame], n: int) -> dict[str, DataFrame]:
@@ -101,7 +101,8 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     if cap is not None:
         tables = capped_tables(tables, cap)
     wide, model = credit.applicant_feature_table(tables)
-    out_dir = out_dir or feature_table_dir(spark, "applicant_features_debug" if cap is not None else "applicant_features")
+    out_dir = out_dir or feature_table_dir(spark, folder, "applicant_features_debug" if cap is not None else "applicant_features")
+    os.makedirs(out_dir, exist_ok=True)
     write_parquet(wide, os.path.join(out_dir, "table"))
     with open(os.path.join(out_dir, "model.json"), "w", encoding="utf-8") as fh:
         json.dump(model.to_json(), fh)
@@ -209,7 +210,9 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder, ["application_train", "application_test"])
     vocab = OneHotVocabulary.fit(t["application_train"], ["ORGANIZATION_TYPE", "NAME_INCOME_TYPE"])
-    vocab.save(work_path(spark, "one_hot_vocabulary.json"))
+    out = run_path(spark, input_tag(folder))
+    os.makedirs(out, exist_ok=True)
+    vocab.save(os.path.join(out, "one_hot_vocabulary.json"))
     encoded = vocab.transform(t["application_test"].select(KEY, "ORGANIZATION_TYPE", "NAME_INCOME_TYPE"))
     return to_long(encoded.drop("ORGANIZATION_TYPE", "NAME_INCOME_TYPE"), [KEY], value_type="int")
 

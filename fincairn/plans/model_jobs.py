@@ -24,7 +24,7 @@ from fincairn.operators.sampling import random_split, tail_validation_split
 from fincairn.plans import store as ST
 from fincairn.plans import store_jobs as SJ
 from fincairn.plans.feature_jobs import feature_table
-from fincairn.session import work_path
+from fincairn.session import input_tag, run_path
 from fincairn.sources.files import write_csv
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,14 @@ log = logging.getLogger(__name__)
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 
 
-def model_dir(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "models", name)
+def model_dir(spark: SparkSession, name: str, folder: str) -> str:
+    path = run_path(spark, input_tag(folder), "models", name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    return path
 
 
-def predictions_dir(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "predictions", name)
+def predictions_dir(spark: SparkSession, name: str, folder: str) -> str:
+    return run_path(spark, input_tag(folder), "predictions", name)
 
 
 def feature_columns(df: DataFrame, exclude: tuple[str, ...]) -> list[str]:
@@ -89,14 +91,14 @@ def train_mlp(spark: SparkSession, folder: str) -> DataFrame:
     wide, _ = feature_table(spark, folder)
     labelled = wide.where(F.col(LABEL).isNotNull())
     model, metrics = fit_validated_mlp(labelled, KEY, LABEL, (KEY, LABEL))
-    save_model(model, model_dir(spark, "mlp"), metrics)
+    save_model(model, model_dir(spark, "mlp", folder), metrics)
     preds = C.score(model, wide.where(F.col(LABEL).isNull()), KEY, LABEL)
-    write_csv(preds, predictions_dir(spark, "mlp"))
+    write_csv(preds, predictions_dir(spark, "mlp", folder))
     return preds
 
 
 def _load_or_train(spark: SparkSession, folder: str, name: str, trainer) -> PipelineModel:
-    path = model_dir(spark, name)
+    path = model_dir(spark, name, folder)
     if not os.path.exists(path):
         trainer(spark, folder)
     return PipelineModel.load(path)
@@ -107,8 +109,8 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     model = _load_or_train(spark, folder, "mlp", train_mlp)
     wide, _ = feature_table(spark, folder)
     preds = C.score(model, wide.where(F.col(LABEL).isNull()), KEY, LABEL)
-    write_csv(preds, predictions_dir(spark, "batch"))
-    return spark.read.option("header", True).schema(f"{KEY} bigint, {LABEL} double").csv(predictions_dir(spark, "batch"))
+    write_csv(preds, predictions_dir(spark, "batch", folder))
+    return spark.read.option("header", True).schema(f"{KEY} bigint, {LABEL} double").csv(predictions_dir(spark, "batch", folder))
 
 
 STORE_EXCLUDE = (ST.STORE_KEY, "target", ST.EVENT_TIME, ST.CREATED)
@@ -119,9 +121,9 @@ def train_from_store(spark: SparkSession, folder: str) -> DataFrame:
     rows = SJ.retrieve_training_rows(spark, folder)
     labelled = rows.where(F.col("target").isNotNull())
     model, metrics = fit_validated_mlp(labelled, ST.STORE_KEY, "target", STORE_EXCLUDE)
-    save_model(model, model_dir(spark, "store_mlp"), metrics)
+    save_model(model, model_dir(spark, "store_mlp", folder), metrics)
     unlabelled = rows.where(F.col("target").isNull())
-    write_csv(C.score(model, unlabelled, ST.STORE_KEY, "target"), predictions_dir(spark, "store_train"))
+    write_csv(C.score(model, unlabelled, ST.STORE_KEY, "target"), predictions_dir(spark, "store_train", folder))
     schema = StructType([StructField("rows_train", LongType()), StructField("rows_validation", LongType()),
                          StructField("validation_log_loss", DoubleType()), StructField("validation_auc", DoubleType())])
     return spark.createDataFrame([(metrics["rows_train"], metrics["rows_validation"],
@@ -133,7 +135,7 @@ def score_from_store(spark: SparkSession, folder: str) -> DataFrame:
     model = _load_or_train(spark, folder, "store_mlp", train_from_store)
     rows = SJ.retrieve_scoring_rows(spark, folder)
     preds = C.score(model, rows, ST.STORE_KEY, "target")
-    write_csv(preds, predictions_dir(spark, "store_score"))
+    write_csv(preds, predictions_dir(spark, "store_score", folder))
     return preds
 
 
@@ -155,8 +157,8 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     feats = feature_columns(wide, (KEY, LABEL))
     prep = Preparation.fit(wide.where(F.col(LABEL).isNotNull()), feats)
     pipe = prep.model()
-    pipe.write().overwrite().save(model_dir(spark, "design_matrix"))
-    with open(model_dir(spark, "design_matrix") + ".json", "w", encoding="utf-8") as fh:
+    pipe.write().overwrite().save(model_dir(spark, "design_matrix", folder))
+    with open(model_dir(spark, "design_matrix", folder) + ".json", "w", encoding="utf-8") as fh:
         fh.write(prep.to_json())
     out = pipe.transform(wide)
     return out.select(KEY, F.col(LABEL).cast("int").alias(LABEL), vector_to_array(FEATURES).alias("features"))
@@ -169,7 +171,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model, metrics = fit_validated_mlp(labelled, KEY, LABEL, (KEY, LABEL))
     unlabelled = wide.where(F.col(LABEL).isNull())
     before = C.score(model, unlabelled, KEY, "score_before")
-    path = model_dir(spark, "roundtrip")
+    path = model_dir(spark, "roundtrip", folder)
     save_model(model, path, metrics)
     other = spark.newSession()
     reloaded = PipelineModel.load(path)
@@ -196,7 +198,7 @@ def train_gbt(spark: SparkSession, folder: str, max_rounds: int = 5000, patience
     prep = Preparation.fit(train, feats)
     result = C.fit_gbt_early_stopping(train, holdout, prep, LABEL, max_rounds=max_rounds, patience=patience,
                                       seed=123, maxDepth=3)
-    save_model(result.model, model_dir(spark, "gbt"), {"rounds": result.rounds})
+    save_model(result.model, model_dir(spark, "gbt", folder), {"rounds": result.rounds})
     auc = _holdout_auc(result.model, holdout)
     schema = StructType([StructField("rounds", IntegerType()), StructField("validation_auc", DoubleType())])
     return spark.createDataFrame([(int(result.rounds), auc)], schema)

@@ -55,6 +55,23 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
+_RUNS: dict[int, str] = {}
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A path under this session's own run folder (one fresh folder per session)."""
+    run = _RUNS.setdefault(id(spark), f"run-{uuid.uuid4().hex[:12]}")
+    return work_path(spark, run, *parts)
+
+
+def input_tag(folder: str) -> str:
+    """A short, stable tag of an input folder, for keying outputs derived from it."""
+    import hashlib
+
+    absolute = os.path.abspath(folder)
+    return os.path.basename(absolute.rstrip("/")) + "-" + hashlib.md5(absolute.encode()).hexdigest()[:8]
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
