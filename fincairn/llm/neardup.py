@@ -173,8 +173,12 @@ def similarity_classes(
 
     tries = classes.select("first", F.posexplode("prefixes").alias("tree", "prefix"))
     meeting = tries.groupBy("tree", "prefix").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1")
-    candidates = tries.join(meeting, ["tree", "prefix"]).where("first <> a").select("a", F.col("first").alias("b"))
-    groups = connected_components(candidates)
+    # Each class leans on the smallest class that it meets; only those few are linked with each other.
+    leaning = tries.join(meeting, ["tree", "prefix"]).groupBy("first").agg(F.collect_set("a").alias("met"))
+    leaning = leaning.select(F.col("first").alias("node"), F.array_min("met").alias("head"), "met").checkpoint()
+    between = leaning.select(F.col("head").alias("a"), F.explode("met").alias("b")).where("a <> b").distinct()
+    heads = connected_components(between).withColumnRenamed("node", "head")
+    groups = leaning.join(heads, "head", "left").select("node", F.coalesce("component", "head").alias("component"))
 
     members = groups.join(classes.select(F.col("first").alias("node"), "copies", "bytes"), "node")
     sizes = members.groupBy("component").agg(F.count("*").alias("texts"), F.sum("bytes").alias("total"))
