@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
+SALTS = 8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,8 +47,10 @@ def frequent_line_positions(
         .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper")
     )
+    # A line that a third of all documents hold is one key; its rows are dealt by document as well.
+    spread = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        exploded.join(frequent, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
+        exploded.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS))).join(spread, ["h1", "h2", "salt"]).where(F.col("id") != F.col("keeper"))
         .groupBy("id").agg(F.collect_set("position").alias("positions"))
     )
 

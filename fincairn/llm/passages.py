@@ -98,7 +98,8 @@ def repeated_ranges(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     """
     slim = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     every = _pieces(slim, length).checkpoint()
-    common = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join deals from plain shuffles and Spark can split a frequent anchor.
+    common = every.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     shared = every.join(common, "anchor").checkpoint()
 
     distinct = shared.groupBy(*PIECE).agg(
