@@ -31,9 +31,9 @@ LABEL = "__label"
 
 
 def probability_of_default(scored: DataFrame, name: str) -> DataFrame:
-    """The positive-class probability clipped to [0, 1], never NULL."""
+    """The positive-class probability clipped to [0, 1]; a row that the model cannot score fails."""
     p = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn(name, F.least(F.greatest(F.coalesce(p, F.lit(0.5)), F.lit(0.0)), F.lit(1.0)))
+    return scored.withColumn(name, F.least(F.greatest(F.coalesce(p, F.raise_error(F.lit("a row has no probability")).cast("double")), F.lit(0.0)), F.lit(1.0)))
 
 
 def fit_mlp(train: DataFrame, prep: Preparation, label: str, hidden: Sequence[int] = HIDDEN,
@@ -61,15 +61,25 @@ class GbtResult:
     holdout_losses: list[float]
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The best round (from 1) when training stops after ``patience`` rounds without a better loss, and whether it stops."""
+    best = 0
+    for n, loss in enumerate(losses):
+        if n - best > patience:
+            return best + 1, True
+        if loss < losses[best]:
+            best = n
+    return best + 1, len(losses) - 1 - best >= patience
+
+
 def fit_gbt_early_stopping(train: DataFrame, holdout: DataFrame, prep: Preparation, label: str,
                            max_rounds: int = 5000, patience: int = 50, seed: int = 123,
                            first_budget: int = 100, **params) -> GbtResult:
     """Boosting with logistic loss, stopped once ``patience`` rounds bring no better holdout loss.
 
     The ensemble is grown in doubling budgets; after each fit the holdout
-    loss of every prefix is read in one pass, and growth stops once the best
-    prefix is ``patience`` rounds behind the budget (or the budget reaches
-    ``max_rounds``).  The returned model keeps exactly the best round count.
+    loss of every prefix is read in one pass, and the rounds are walked in
+    order as if the ensemble had grown one by one.  The returned model keeps exactly the best round count.
     """
     pipe = prep.model()
     tr = pipe.transform(train).withColumn(LABEL, F.col(label).cast("double")).select(FEATURES, LABEL).cache()
@@ -84,8 +94,8 @@ def fit_gbt_early_stopping(train: DataFrame, holdout: DataFrame, prep: Preparati
     while True:
         model = fit(budget)
         losses = list(model.evaluateEachIteration(ho))
-        best = int(np.argmin(losses)) + 1
-        if budget - best >= patience or budget >= max_rounds:
+        best, stopped = stopping_round(losses, patience)
+        if stopped or budget >= max_rounds:
             break
         budget = min(max_rounds, budget * 2)
     if best != len(losses):

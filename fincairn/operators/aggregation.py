@@ -28,8 +28,6 @@ from fincairn.functions.names import quote, sql_string
 
 Spec = Sequence[tuple[str, Sequence[str]]]
 
-MAX_LEVELS = 5_000
-
 
 def stat_sql(name: str, x: str, segment: str | None = None) -> str:
     """SQL text of one statistic of the SQL expression ``x``, optionally over a segment."""
@@ -113,47 +111,30 @@ def share_names(column: str, levels: Sequence[str], prefix: str = "", include_na
     return [f"{prefix}{level_name(column, lv)}{suffix}" for lv in list(levels) + ([None] if include_nan else [])]
 
 
-def distinct_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def _stacked(df: DataFrame, columns: Sequence[str], position: Column) -> DataFrame:
+    """(pos, c, v): every non-null value of the columns as text, under the column's name."""
+    pairs = [F.struct(F.lit(c).alias("c"), F.col(quote(c)).cast("string").alias("v")) for c in columns]
+    return df.select(position.alias("pos"), F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
+
+
+def distinct_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The sorted distinct non-null values of each string column, in one job.
 
-    The vocabulary is bounded metadata: a column with more than ``max_levels``
-    values is refused, since it cannot become that many feature columns.
+    Every level becomes a feature column, so only what a table can be wide is gathered.
     """
-    if not columns:
-        return {}
-    row = df.agg(*[F.array_sort(F.collect_set(F.col(quote(c)))).alias(f"l{i}") for i, c in enumerate(columns)]).first()
-    out = {}
-    for i, c in enumerate(columns):
-        levels = list(row[f"l{i}"] or [])
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c!r} has {len(levels)} levels, more than {max_levels}")
-        out[c] = sorted(levels)
-    return out
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for c, v in _stacked(df, columns, F.lit(0)).select("c", "v").distinct().collect() if columns else []:
+        out[c].append(v)
+    return {c: sorted(levels) for c, levels in out.items()}
 
 
-def first_appearance_levels(df: DataFrame, columns: Sequence[str], order_by: str,
-                            max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null values of each column in order of first appearance along ``order_by``.
-
-    One job: the columns are unpivoted to (column, level, position) and
-    reduced to the earliest position per level, a table with one row per level.
-    """
-    if not columns:
-        return {}
-    stacked = df.select(
-        F.col(quote(order_by)).alias("__pos"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(quote(c)).cast("string").alias("v")) for c in columns])).alias("__cv"),
-    ).select("__pos", F.col("__cv.c").alias("c"), F.col("__cv.v").alias("v")).where(F.col("v").isNotNull())
-    rows = stacked.groupBy("c", "v").agg(F.min("__pos").alias("first")).collect()
+def first_appearance_levels(df: DataFrame, columns: Sequence[str], order_by: str) -> dict[str, list[str]]:
+    """Distinct non-null values of each column in order of first appearance along ``order_by``, in one job."""
     out: dict[str, list[tuple]] = {c: [] for c in columns}
-    for r in rows:
-        out[r["c"]].append((r["first"], r["v"]))
-    result = {}
-    for c, pairs in out.items():
-        if len(pairs) > max_levels:
-            raise ValueError(f"column {c!r} has {len(pairs)} levels, more than {max_levels}")
-        result[c] = [v for _, v in sorted(pairs)]
-    return result
+    if columns:
+        for c, v, first in _stacked(df, columns, F.col(quote(order_by))).groupBy("c", "v").agg(F.min("pos")).collect():
+            out[c].append((first, v))
+    return {c: [v for _, v in sorted(pairs)] for c, pairs in out.items()}
 
 
 @dataclass(frozen=True)
@@ -226,27 +207,20 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def group_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact, interpolated median of ``value`` per ``group`` without holding a group in memory.
 
-    Rows are numbered globally in (group, value) order with range buckets, so a
-    group with a large share of all rows is spread over many tasks.  Each
-    group's median is the mean of the values at its middle positions (one
-    position for an odd count, two for an even one).  Rows with a NULL group
-    are dropped; a group with no value gets NULL.  Output: group, rows, median.
+    Equal values are counted first, so a frequent value is one row.  Running counts over the counted values
+    then show which value, or which two, lie in the middle of each group.  Rows with a NULL group are
+    dropped; a group with no value gets NULL.  Output: group, rows, median.
     """
-    from fincairn.operators.ordering import consecutive_row_number
+    from fincairn.operators.ordering import cumulative_sum
 
     g, v = quote(group), quote(value)
     rows = df.where(F.col(g).isNotNull()).groupBy(g).agg(F.count(F.lit(1)).alias("rows"))
-    values = df.where(F.col(g).isNotNull() & F.col(v).isNotNull()).select(g, v)
-    numbered = consecutive_row_number(values, [group, value], name="__rn")
-    bounds = numbered.groupBy(g).agg(F.min("__rn").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    lo = F.col("__first") + F.floor((F.col("__n") - 1) / 2)
-    hi = F.col("__first") + F.floor(F.col("__n") / 2)
-    medians = (
-        numbered.join(bounds, group)
-        .where((F.col("__rn") == lo) | (F.col("__rn") == hi))
-        .groupBy(g)
-        .agg(F.avg(F.col(v).cast("double")).alias("median"))
-    )
+    counted = df.where(F.col(g).isNotNull() & F.col(v).isNotNull()).groupBy(g, v).agg(F.count(F.lit(1)).alias("__count"))
+    running = cumulative_sum(counted, [group, value], "__count", "__upto").withColumn("__from", F.col("__upto") - F.col("__count"))
+    bounds = running.groupBy(g).agg(F.min("__from").alias("__first"), F.sum("__count").alias("__n"))
+    middle = [F.col("__first") + F.floor(F.col("__n") / 2), F.col("__first") + F.floor((F.col("__n") - 1) / 2)]
+    holds = [(F.col("__from") <= at) & (at < F.col("__upto")) for at in middle]
+    medians = running.join(bounds, group).where(holds[0] | holds[1]).groupBy(g).agg(F.avg(F.col(v).cast("double")).alias("median"))
     return rows.join(medians, group, "left").select(g, "rows", "median")
 
 

@@ -14,19 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fincairn.functions.names import quote, sql_string
+from fincairn.functions.names import quote
 from fincairn.operators import aggregation as A
+from fincairn.operators.ordering import consecutive_row_number
 
 
 def factorize_codes(df: DataFrame, column: str, order_by: str, name: str | None = None) -> DataFrame:
     """0-based integer codes of ``column`` by first appearance along ``order_by``; missing is -1."""
-    levels = A.first_appearance_levels(df, [column], order_by)[column]
     name = name or f"{column}_CODE"
-    if not levels:
-        return df.withColumn(name, F.lit(-1).cast("bigint"))
-    pairs = ", ".join(f"{sql_string(v)}, {i}L" for i, v in enumerate(levels))
-    code = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.col(quote(column))), F.lit(-1).cast("bigint"))
-    return df.withColumn(name, code.cast("bigint"))
+    value = F.col(quote(column))
+    first = df.where(value.isNotNull()).groupBy(value.alias("__level")).agg(F.min(quote(order_by)).alias("__first"))
+    codes = consecutive_row_number(first, ["__first", "__level"], name="__code", start=0).select("__level", "__code")
+    joined = df.join(codes, value == F.col("__level"), "left")
+    return joined.withColumn(name, F.coalesce("__code", F.lit(-1).cast("bigint"))).drop("__level", "__code")
 
 
 @dataclass

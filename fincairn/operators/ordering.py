@@ -1,30 +1,22 @@
 """Row ids and gap-free row numbers without a single-partition sort.
 
-``consecutive_row_number`` numbers rows 1..N in a total order at any scale.
-Rows are cut into range buckets whose bounds are fixed as literals from a
-sample, so every re-execution (after a lost executor, say) puts each row in
-the same bucket.  Each bucket is numbered by a window partitioned by bucket
-(many buckets per task, one bucket never split), and a bucket's offset is the
-number of rows in the buckets before it: one small aggregate that reaches the
-driver as at most a few thousand numbers.  A hot key that holds a large share
-of the rows spreads over many buckets, because the bounds are drawn over the
-whole ordering tuple rather than over the first column alone.
+Rows are range-partitioned and sorted within their partition, and the result is written to the shared
+checkpoint folder with each row's partition and place.  A row's number is its place plus the number of rows
+in earlier partitions: one small table, with a row for each partition.  Rows that tie in the ordering
+columns are told apart by a hash of the whole row, so a frequent key spreads over many partitions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import cmp_to_key
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions.names import quote
+from fincairn.session import shared_dir
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
-SAMPLE_PER_BUCKET = 40
+PLACE_BITS = 33
 
 
 def unique_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
@@ -32,95 +24,37 @@ def unique_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def _cmp_tuple(a: tuple, b: tuple) -> int:
-    for x, y in zip(a, b):
-        if x is None and y is None:
-            continue
-        if x is None:
-            return -1
-        if y is None:
-            return 1
-        if x < y:
-            return -1
-        if x > y:
-            return 1
-    return 0
-
-
-def _literal_struct(values: tuple, types: list) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
-
-
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Index of the range bucket of ``key``: the number of bounds <= key (binary search)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= bounds[mid - 1], build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
-
-
-def _range_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, seed: int):
-    """Bucket rows by ranges of the ordering tuple; bounds are literals drawn from a sample.
-
-    Returns the frame with a ``__bucket`` column and the number of buckets, or
-    ``None`` when the whole input fits in one bucket.
-    """
-    cols = [quote(c) for c in order_by]
-    types = [df.schema[c].dataType for c in order_by]
-    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-    total = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total / max(1, rows_per_bucket))))
-    if n_buckets == 1:
-        return None
-    fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / total)
-    sample = [tuple(r) for r in df.select(*cols).sample(False, fraction, seed).collect()]
-    sample.sort(key=cmp_to_key(_cmp_tuple))
-    bounds_vals: list[tuple] = []
-    for i in range(1, n_buckets):
-        p = sample[min(len(sample) - 1, (i * len(sample)) // n_buckets)]
-        if not bounds_vals or _cmp_tuple(p, bounds_vals[-1]) != 0:
-            bounds_vals.append(p)
-    bounds = [_literal_struct(b, types) for b in bounds_vals]
-    return df.withColumn("__bucket", _bucket_expr(key, bounds)), len(bounds) + 1
-
-
 def cumulative_sum(
     df: DataFrame,
     order_by: Sequence[str],
     value: str | None,
     name: str,
     start: int | float = 0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    seed: int = 7,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Running total of ``value`` (or of 1 per row when ``value`` is None) in ascending order.
+    """Running total of ``value`` (or of 1 per row when ``value`` is None) in ascending order, nulls first.
 
-    The total includes the current row.  Work is spread over range buckets;
-    each bucket's starting total comes from a per-bucket sum that reaches the
-    driver as one number per bucket.
+    The total includes the current row.  ``partitions`` defaults to the session's shuffle partitions.
     """
-    order = [F.col(quote(c)).asc_nulls_first() for c in order_by]
+    shared_dir(df.sparkSession)
+    keys = [*[F.col(quote(c)).asc_nulls_first() for c in order_by], F.xxhash64(*[F.col(quote(c)) for c in df.columns]).asc()]
+    dealt = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # The id holds the partition in its upper bits and the place within the sorted partition below.
+    placed = dealt.sortWithinPartitions(*keys).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__id", PLACE_BITS)
     amount = F.lit(1) if value is None else F.col(quote(value))
-    bucketed = _range_buckets(df, order_by, rows_per_bucket, seed)
-    if bucketed is None:
-        # The whole input is within one bucket's size bound: one window suffices.
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = F.row_number().over(Window.orderBy(*order)) if value is None else F.sum(amount).over(w)
-        return df.withColumn(name, running + F.lit(start))
-    b, n = bucketed
-    totals = {r[0]: r[1] for r in b.groupBy("__bucket").agg(F.sum(amount)).collect()}
-    offsets, acc = [], start
-    for i in range(n):
-        offsets.append(acc)
-        acc += totals.get(i, 0) or 0
-    offset_map = F.create_map(*[x for i, off in enumerate(offsets) for x in (F.lit(i), F.lit(off))])
-    wb = Window.partitionBy("__bucket").orderBy(*order)
-    running = F.row_number().over(wb) if value is None else F.sum(amount).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return b.withColumn(name, F.element_at(offset_map, F.col("__bucket")) + running).drop("__bucket")
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        placed.groupBy(part.alias("__part")).agg(F.sum(amount).alias("__sum"))
+        .select("__part", (F.coalesce(F.sum("__sum").over(earlier), F.lit(0)) + F.lit(start)).alias("__before"))
+    )
+    if value is None:
+        running = F.col("__id") - F.shiftleft(F.col("__part"), PLACE_BITS) + 1
+    else:
+        upto = Window.partitionBy("__part").orderBy("__id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = F.sum(amount).over(upto)
+    joined = placed.withColumn("__part", part).join(F.broadcast(before), "__part")
+    return joined.withColumn(name, F.col("__before") + running).select(*[quote(c) for c in df.columns if c != name], quote(name))
 
 
 def consecutive_row_number(
@@ -128,15 +62,13 @@ def consecutive_row_number(
     order_by: Sequence[str],
     name: str = "row_number",
     start: int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    seed: int = 7,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ascending ``order_by``, nulls first.
 
-    Rows equal in every ordering column are interchangeable; the result is
-    fixed as a set once ``order_by`` (plus the remaining columns) is a total order.
+    Rows equal in every ordering column are numbered in an order that depends on their other columns.
     """
-    out = cumulative_sum(df, order_by, None, name, start - 1, rows_per_bucket, seed)
+    out = cumulative_sum(df, order_by, None, name, start - 1, partitions)
     return out.withColumn(name, F.col(name).cast("long"))
 
 

@@ -116,9 +116,9 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
 STORE_EXCLUDE = (ST.STORE_KEY, "target", ST.EVENT_TIME, ST.CREATED)
 
 
-def train_from_store(spark: SparkSession, folder: str) -> DataFrame:
+def train_from_store(spark: SparkSession, folder: str, now: str = SJ.NOW) -> DataFrame:
     """Retrieve point-in-time training rows, fit and validate the network, save it."""
-    rows = SJ.retrieve_training_rows(spark, folder)
+    rows = SJ.retrieve_training_rows(spark, folder, now=now)
     labelled = rows.where(F.col("target").isNotNull())
     model, metrics = fit_validated_mlp(labelled, ST.STORE_KEY, "target", STORE_EXCLUDE)
     save_model(model, model_dir(spark, "store_mlp", folder), metrics)
@@ -130,10 +130,10 @@ def train_from_store(spark: SparkSession, folder: str) -> DataFrame:
                                    metrics["validation_log_loss"], metrics["validation_auc"])], schema)
 
 
-def score_from_store(spark: SparkSession, folder: str) -> DataFrame:
+def score_from_store(spark: SparkSession, folder: str, now: str = SJ.NOW) -> DataFrame:
     """Retrieve the rows to score as of one time, score with the saved store model, write CSV."""
-    model = _load_or_train(spark, folder, "store_mlp", train_from_store)
-    rows = SJ.retrieve_scoring_rows(spark, folder)
+    model = _load_or_train(spark, folder, "store_mlp", lambda *at: train_from_store(*at, now=now))
+    rows = SJ.retrieve_scoring_rows(spark, folder, now=now)
     preds = C.score(model, rows, ST.STORE_KEY, "target")
     write_csv(preds, predictions_dir(spark, "store_score", folder))
     return preds
@@ -145,8 +145,8 @@ def raw_to_scores(spark: SparkSession, folder: str, now: str = SJ.NOW) -> DataFr
 
     FJ.applicant_feature_table(spark, folder)
     SJ.load_store(spark, folder, now, force=True)
-    train_from_store(spark, folder)
-    return score_from_store(spark, folder)
+    train_from_store(spark, folder, now)
+    return score_from_store(spark, folder, now)
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +174,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = model_dir(spark, "roundtrip", folder)
     save_model(model, path, metrics)
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(other).load(path)
     after = C.score(reloaded, other.read.parquet(*wide.inputFiles()).where(F.col(LABEL).isNull()), KEY, "score_after")
     return before.join(after, KEY)
 

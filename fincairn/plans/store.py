@@ -162,7 +162,7 @@ class LoadReport:
 
 
 def offline_store_load(spark: SparkSession, feature_table: DataFrame, table_name: str,
-                       now: datetime | str, label: str = "TARGET") -> tuple[DataFrame, LoadReport]:
+                       now: datetime | str, label: str = "TARGET", properties: dict[str, str] | None = None) -> tuple[DataFrame, LoadReport]:
     """Load a wide feature table into the offline store as a managed Parquet table.
 
     Names are normalised (collisions fail), labelled rows form the train
@@ -176,7 +176,7 @@ def offline_store_load(spark: SparkSession, feature_table: DataFrame, table_name
     train = stamp_split(renamed.where(F.col(lab).isNotNull()), "train", now)
     test = stamp_split(renamed.where(F.col(lab).isNull()), "test", now)
     stored = train.unionByName(test).drop("split")
-    save_table(stored, table_name)
+    save_table(stored, table_name, **(properties or {}))
     table = spark.table(table_name)
     counts = table.groupBy(F.when(F.col(lab).isNotNull(), "train").otherwise("test").alias("s")).count().collect()
     per = {r["s"]: r["count"] for r in counts}

@@ -6,7 +6,6 @@ so that separate jobs agree on every synthetic event time.
 
 from __future__ import annotations
 
-import os
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
 from fincairn.plans.feature_jobs import feature_table
 from fincairn.session import fresh_path
-from fincairn.sources.files import read_raw, save_table
+from fincairn.sources.files import read_raw, save_table, table_properties
 
 NOW = "2026-06-01T00:00:00Z"
 STORE_TABLE = "applicant_feature_store"
@@ -26,18 +25,15 @@ APPLICANT_TTL = timedelta(days=3650)
 DRIVER_TTL = timedelta(days=7)
 DRIVER_FEATURES = ("conv_rate", "acc_rate", "avg_daily_trips")
 
-# Which input folder and now the store table of each session currently holds.
-_LOADED: dict[int, tuple[str, str]] = {}
-
 
 def load_store(spark: SparkSession, folder: str, now: str = NOW, table: str = STORE_TABLE,
                force: bool = False) -> DataFrame:
-    """Load the applicant feature table of ``folder`` into the offline store (once per session)."""
-    wanted = (os.path.abspath(folder), now)
-    if force or _LOADED.get(id(spark)) != wanted or not spark.catalog.tableExists(table):
+    """Load the applicant feature table of ``folder`` into the offline store, unless the store holds it already."""
+    wanted = {"input": folder, "now": str(now)}
+    if force or not wanted.items() <= table_properties(spark, table).items():
         wide, _ = feature_table(spark, folder)
-        ST.offline_store_load(spark, wide, table, now)
-        _LOADED[id(spark)] = wanted
+        _, report = ST.offline_store_load(spark, wide, table, now, properties=wanted)
+        print(f"offline store {table}: {report}")
     return spark.table(table)
 
 
@@ -55,9 +51,11 @@ def applicant_service(spark: SparkSession, table: str = STORE_TABLE) -> ST.Featu
     return ST.FeatureService("applicant_service", (applicant_view(spark, table),))
 
 
-def retrieve_training_rows(spark: SparkSession, folder: str, cutoff: str = NOW, as_of: str = NOW) -> DataFrame:
-    """Every field of the applicant service for stored rows older than ``cutoff``, as of ``as_of``."""
-    load_store(spark, folder)
+def retrieve_training_rows(spark: SparkSession, folder: str, cutoff: str | None = None, as_of: str | None = None,
+                           now: str = NOW) -> DataFrame:
+    """Every field of the applicant service for stored rows older than ``cutoff``, as of ``as_of`` (default: ``now``)."""
+    load_store(spark, folder, now)
+    cutoff, as_of = cutoff or now, as_of or now
     service = applicant_service(spark)
     sql = ST.entity_sql(STORE_TABLE, as_of, cutoff)
     return ST.historical_features(spark, sql, service.views)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from fincairn.functions.names import quote
+from fincairn.functions.names import quote, sql_string
 from fincairn.sources import schemas
 
+NULL_MARK = "\\N"
+
 
 def missing_as_null(df: DataFrame) -> DataFrame:
     """NaN in floating columns becomes NULL, so 'missing' has one representation."""
@@ -60,6 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("negativeInf", "-inf")
         .option("nanValue", "NaN")
         .option("emptyValue", "")
+        .option("nullValue", NULL_MARK)  # what an empty field reads as, so that a quoted empty text stays one
         .option("escape", '"')
         .option("multiLine", True)
         .option("enforceSchema", False)
@@ -80,6 +84,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -89,24 +95,24 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def save_table(df: DataFrame, name: str) -> None:
-    """Replace the content of a Parquet table in the session catalog.
+def save_table(df: DataFrame, name: str, **properties: str) -> None:
+    """Write a new managed Parquet table and point the name that readers use at it.
 
-    A session whose catalog lives in memory forgets its tables while their
-    folders stay in the warehouse.  When such a folder is in the way, the
-    table is registered over it and its content replaced, so the table name
-    keeps working across sessions.
+    The name is a catalog view over the newest version.  Earlier versions stay, so frames and sessions that
+    still read one are not disturbed.  ``properties`` are kept with the name (see ``table_properties``).
     """
     spark = df.sparkSession
-    try:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
-        return
-    except Exception as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
-            raise
-    location = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
-    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
-    df.write.mode("overwrite").insertInto(name, overwrite=True)
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(version)
+    notes = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in ({"version": version} | properties).items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} TBLPROPERTIES ({notes}) AS SELECT * FROM {quote(version)}")
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that ``save_table`` kept with a name; empty if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

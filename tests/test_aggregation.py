@@ -17,7 +17,7 @@ def test_exact_median_interpolates_and_spreads(spark):
 def test_numbering_with_many_buckets_and_a_hot_key(spark):
     rows = [(1 if i % 3 else i, i % 7, float(i % 5)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, a int, b double")
-    numbered = consecutive_row_number(df, ["k", "a", "b"], rows_per_bucket=100)
+    numbered = consecutive_row_number(df, ["k", "a", "b"], partitions=50)
     got = sorted((r["k"], r["a"], r["b"], r["row_number"]) for r in numbered.collect())
     assert [x[3] for x in got] == list(range(1, 3001))
     expected = sorted(rows)
@@ -27,7 +27,7 @@ def test_numbering_with_many_buckets_and_a_hot_key(spark):
 def test_running_sum_matches_brute_force(spark):
     rows = [(float(i % 13), i % 4) for i in range(500)]
     df = spark.createDataFrame(rows, "s double, w int").groupBy("s").agg(F.sum("w").alias("w"))
-    out = {r["s"]: r["c"] for r in cumulative_sum(df, ["s"], "w", "c", rows_per_bucket=3).collect()}
+    out = {r["s"]: r["c"] for r in cumulative_sum(df, ["s"], "w", "c", partitions=4).collect()}
     totals = {}
     for s, w in rows:
         totals[s] = totals.get(s, 0) + w
