@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fincairn.llm.packed import LOWER, WORD, concatenated_ranges, mix, prefix_sums, runs, span_hashes, text_blocks
+from fincairn.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
 CHAIN = 128
@@ -155,10 +156,8 @@ def fit_field(texts: list[str], languages: list[str], seed: int = 3) -> Field:
 def train_field(labelled: DataFrame, text: str = "text", label: str = "lang", id_column: str = "doc_id",
                 train_texts: int = TRAIN_TEXTS) -> Field:
     """Fit on at most ``train_texts`` labelled rows, chosen by a hash of the id."""
-    rows = (
-        labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-        .select(id_column, text, label).orderBy(F.xxhash64(id_column), id_column).limit(train_texts).collect()
-    )
+    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(id_column, text, label)
+    rows = bounded_sample(known, id_column, train_texts).collect()
     return fit_field([r[1] for r in rows], [r[2] for r in rows])
 
 

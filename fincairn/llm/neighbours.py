@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fincairn.llm.sampling import bounded_sample
+
 SAMPLE_ROWS = 4_000
 PART_ROWS = 1_000
 MOST_PARTS = 64
@@ -145,7 +147,7 @@ def nearest_neighbours(
     slim = lambda rows: rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     rows = usable(slim(vectors), "vector")
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow().column(0).combine_chunks()
+    sample = bounded_sample(rows, "id", sample_rows).select("vector").toArrow().column(0).combine_chunks()
     parts = int(np.clip(total // part_rows, 1, MOST_PARTS))
     if parts > 1:
         unit = _unit(sample)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fincairn.llm.packed import mix, prefix_sums, runs, span_hashes, text_blocks
+from fincairn.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
@@ -90,10 +91,8 @@ def fit_ratios(
     ``targets`` holds the ids of known good documents.  The target model is counted on at most
     ``target_rows`` of them, chosen by a hash of the id; the raw model is counted on every document.
     """
-    chosen = (
-        targets.select(F.col(id_column).alias("__id")).where("__id is not null").distinct()
-        .orderBy(F.xxhash64("__id"), "__id").limit(target_rows)
-    )
+    known = targets.select(F.col(id_column).alias("__id")).where("__id is not null").distinct()
+    chosen = bounded_sample(known, "__id", target_rows)
     good = docs.select(id_column, text).join(F.broadcast(chosen), F.col(id_column) == F.col("__id"), "left_semi")
     return log_ratios(_counts(good, text), _counts(docs, text))
 
