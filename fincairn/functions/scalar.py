@@ -107,7 +107,7 @@ def row_std(cols: Sequence[ColumnLike]) -> Column:
     """Sample standard deviation across columns; NULL below two values."""
     values = _values(cols)
     n = F.size(values).cast("double")
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
+    mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x), n)
     s2 = _central_moment_sum(values, mean, 2)
     return F.when(n >= 2, F.sqrt(s2 / (n - 1)))
 
@@ -122,7 +122,7 @@ def row_kurtosis(cols: Sequence[ColumnLike]) -> Column:
     """
     values = _values(cols)
     n = F.size(values).cast("double")
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
+    mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x), n)
     s2 = _central_moment_sum(values, mean, 2)
     s4 = _central_moment_sum(values, mean, 4)
     denom = (n - 2) * (n - 3)
@@ -148,7 +148,7 @@ def with_row_moments(df, cols: Sequence[str], prefix: str, fourth: bool = True):
     df = df.selectExpr("*", f"array_compact(array({vals})) AS `{prefix}vals`")
     df = df.selectExpr("*", f"CAST(size(`{prefix}vals`) AS DOUBLE) AS `{prefix}n`")
     df = df.selectExpr(
-        "*", f"aggregate(`{prefix}vals`, 0D, (a, x) -> a + x) / `{prefix}n` AS `{prefix}mean`"
+        "*", f"try_divide(aggregate(`{prefix}vals`, 0D, (a, x) -> a + x), `{prefix}n`) AS `{prefix}mean`"
     )
     exprs = [f"aggregate(`{prefix}vals`, 0D, (a, x) -> a + (x - `{prefix}mean`) * (x - `{prefix}mean`)) AS `{prefix}s2`"]
     if fourth:

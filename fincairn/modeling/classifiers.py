@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -126,19 +125,6 @@ class DenseNetWeights:
     epsilon: float = 0.001
 
 
-def dense_net_forward(x: np.ndarray, w: DenseNetWeights) -> np.ndarray:
-    """Forward pass on a batch of rows (rows never influence each other)."""
-    h = x
-    for (W, b), a, bn in zip(w.dense, w.slopes, w.norm):
-        z = h @ W.T + b
-        h = np.maximum(z, 0) + a * np.minimum(z, 0)
-        if bn is not None:
-            g, c, m, v = bn
-            h = g * (h - m) / np.sqrt(v + w.epsilon) + c
-    logit = h @ w.out_w + w.out_b
-    return 1.0 / (1.0 + np.exp(-logit))
-
-
 def dense_net_score(df: DataFrame, weights: DenseNetWeights, key: str, features: str, name: str) -> DataFrame:
     """Score an ``array<double>`` feature column with the dense stack, batch by batch.
 
@@ -170,9 +156,3 @@ def dense_net_score(df: DataFrame, weights: DenseNetWeights, key: str, features:
             yield pd.DataFrame({key: pdf[key].to_numpy(), name: np.clip(p, 0.0, 1.0)})
 
     return df.select(key, features).mapInPandas(run, schema=f"{key} {key_type}, {name} double")
-
-
-def timed(fn, *args, **kwargs):
-    t = time.perf_counter()
-    out = fn(*args, **kwargs)
-    return out, time.perf_counter() - t

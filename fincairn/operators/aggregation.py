@@ -62,16 +62,18 @@ def _named(sql: str, alias: str) -> Column:
     return F.expr(f"{sql} AS {quote(alias)}")
 
 
-def spec_exprs(spec: Spec, prefix: str = "", segment: str | None = None) -> list[Column]:
+def spec_exprs(spec: Spec, prefix: str = "", segment: str | None = None,
+               labels: Mapping[str, str] | None = None) -> list[Column]:
     """Aggregate expressions for a spec, named ``{prefix}{column}_{STAT}``.
 
-    ``segment`` is a SQL condition; expressions are built as SQL text so that a
+    ``labels`` names columns differently in the results, as needed for levels
+    that differ only by case.  ``segment`` is a SQL condition; expressions are built as SQL text so that a
     spec with hundreds of statistics costs one JVM call per statistic.
     """
     out = []
     for column, stats in spec:
         for s in stats:
-            out.append(_named(stat_sql(s, quote(column), segment), f"{prefix}{column}_{s.upper()}"))
+            out.append(_named(stat_sql(s, quote(column), segment), f"{prefix}{(labels or {}).get(column, column)}_{s.upper()}"))
     return out
 
 
@@ -92,8 +94,8 @@ def indicator(column: str, level: str | None) -> Column:
 
 
 def level_name(column: str, level: str | None) -> str:
-    """The dummy name of a level: ``{column}_{level}``, ``{column}_nan`` for missing."""
-    return f"{column}_{'nan' if level is None else level}"
+    """The dummy name of a level: ``{column}_{level}``, ``{column}_nan`` for missing, ``{column}_"nan"`` for that text."""
+    return f"{column}_{'nan' if level is None else '"nan"' if level == 'nan' else level}"
 
 
 def share_exprs(column: str, levels: Sequence[str], prefix: str = "", include_nan: bool = True,

@@ -9,26 +9,29 @@ Every entity row is kept once, repeats included; no match, an unknown key or
 a NULL key gives NULL features.
 
 Spark has no as-of join, and a range join would multiply each entity row by
-the history it can see.  Instead the work is split by key *and* time bucket,
-so a key that owns a large share of the rows is spread over many tasks:
-
-1. Within each (key, bucket), entity rows and feature rows are sorted together
-   and each entity row takes the last feature row before it (one window).
-2. For entity rows with nothing earlier in their bucket, the newest feature
-   row of any earlier bucket is carried in from a per-(key, bucket) summary,
-   which holds one row per bucket and key, not per feature row.
-3. The TTL is checked on the chosen row.
+the history it can see.  Two plans avoid it:
+
+* **One time for all entity rows** (``as_of``): the time window is a filter that
+  reaches the scan of the features, and what is left is the newest row per key.
+* **A time for each entity row**: only the distinct (key, time) pairs and the
+  bare versions (key, event time, created) are matched, so a key that is asked
+  for often at one time counts once, and wide features take no part in sorting.
+  The matching is split by key *and* time bucket: within a bucket one window
+  finds the last version before each pair, and a summary with one row per key
+  and bucket carries the newest version over from earlier buckets.  The features
+  of the versions found are then joined by equality.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions.names import quote
+from fincairn.functions.timecalc import ts_literal, utc
 
 DEFAULT_BUCKET = timedelta(days=1)
 
@@ -37,6 +40,39 @@ def _micros(td: timedelta) -> int:
     return (td.days * 86_400 + td.seconds) * 1_000_000 + td.microseconds
 
 
+def _newest_at(features: DataFrame, as_of: datetime | str, ttl: timedelta | None) -> DataFrame:
+    """(key, event time, features) of the newest version of each key at one time."""
+    valid = F.col("__ts") <= ts_literal(as_of)
+    if ttl is not None:
+        valid &= F.col("__ts") >= ts_literal(utc(as_of) - ttl)
+    newest = features.where(valid).groupBy("__k").agg(F.max(F.struct("__ts", "__cr", "__f")).alias("__m"))
+    return newest.select("__k", F.col("__m.__ts").alias("__ts"), F.col("__m.__f").alias("__f"))
+
+
+def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None, bucket: timedelta) -> DataFrame:
+    """(key, time asked for, event time, features) of the version that each distinct pair sees."""
+    number = F.floor(F.unix_micros("__at") / F.lit(_micros(bucket))).alias("__b")
+    version = F.struct("__ts", "__cr")
+    versions = features.select("__k", F.col("__ts").alias("__at"), version.alias("__v")).select("*", number)
+    pairs = asked.select("__k", "__at", F.lit(None).cast(versions.schema["__v"].dataType).alias("__v")).select("*", number)
+
+    together = versions.withColumn("__kind", F.lit(0)).unionByName(pairs.withColumn("__kind", F.lit(1)))
+    so_far = (Window.partitionBy("__k", "__b").orderBy("__at", "__kind", "__v.__cr")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_bucket = together.withColumn("__v", F.last("__v", ignorenulls=True).over(so_far)).where("__kind = 1").drop("__kind")
+
+    summary = together.groupBy("__k", "__b").agg(F.max("__v").alias("__newest"))
+    earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("__k", "__b", F.last("__newest", ignorenulls=True).over(earlier).alias("__carried"))
+
+    seen = in_bucket.join(carried, ["__k", "__b"], "left").select("__k", "__at", F.coalesce("__v", "__carried").alias("__v"))
+    seen = seen.select("__k", "__at", "__v.*").where("__ts is not null")
+    if ttl is not None:
+        seen = seen.where(F.unix_micros("__ts") >= F.unix_micros("__at") - F.lit(_micros(ttl)))
+    found = features.join(seen, ["__k", "__ts", "__cr"])
+    return found.groupBy("__k", "__ts", "__cr", "__at").agg(F.max("__f").alias("__f")).drop("__cr")
+
+
 def point_in_time_join(
     entities: DataFrame,
     features: DataFrame,
@@ -49,80 +85,41 @@ def point_in_time_join(
     bucket: timedelta = DEFAULT_BUCKET,
     feature_key: str | None = None,
     matched_time: str | None = None,
+    as_of: datetime | str | None = None,
 ) -> DataFrame:
     """Entity rows with the point-in-time feature values; see the module text for the rules.
 
+    Give ``as_of`` when every entity row has that one time; ``entity_time`` is then only passed through.
     Output columns: the entity columns in their order, then ``feature_cols``,
     then (if ``matched_time`` is given) the event time of the matched feature row.
     """
     fkey = feature_key or key
-    bucket_us = _micros(bucket)
-    feature_cols = list(feature_cols)
-
-    created_nn = F.col(quote(created)).isNotNull() if created else F.lit(False)
-    created_val = F.col(quote(created)) if created else F.lit(None).cast("timestamp")
-    feat = features.where(F.col(quote(fkey)).isNotNull() & F.col(quote(feature_time)).isNotNull()).select(
-        F.col(quote(fkey)).alias("__k"),
-        F.col(quote(feature_time)).alias("__ts"),
-        F.struct(
-            F.col(quote(feature_time)).alias("ts"),
-            created_nn.alias("cnn"),
-            created_val.alias("cr"),
-            F.struct(*[F.col(quote(c)) for c in feature_cols]).alias("f"),
-        ).alias("__v"),
-    ).withColumn("__b", F.floor(F.unix_micros("__ts") / F.lit(bucket_us)))
+    # A missing creation time sorts lowest and still joins by equality.
+    age = F.coalesce(F.unix_micros(quote(created)), F.lit(-(2**63))) if created else F.lit(0)
+    feats = features.where(F.col(quote(fkey)).isNotNull() & F.col(quote(feature_time)).isNotNull()).select(
+        F.col(quote(fkey)).alias("__k"), F.col(quote(feature_time)).alias("__ts"), age.cast("long").alias("__cr"),
+        F.struct(*[F.col(quote(c)) for c in feature_cols]).alias("__f"),
+    )
 
     ent_cols = entities.columns
-    ent_struct = F.struct(*[F.col(quote(c)) for c in ent_cols]).alias("__e")
     usable = F.col(quote(key)).isNotNull() & F.col(quote(entity_time)).isNotNull()
-    ents = entities.where(usable).select(
-        F.col(quote(key)).alias("__k"), F.col(quote(entity_time)).alias("__ts"), ent_struct
-    ).withColumn("__b", F.floor(F.unix_micros("__ts") / F.lit(bucket_us)))
-    unusable = entities.where(~usable)
-
-    # 1. Newest earlier feature row within the same (key, bucket).
-    v_type = feat.schema["__v"].dataType
-    e_type = ents.schema["__e"].dataType
-    both = feat.select("__k", "__b", "__ts", F.lit(0).alias("__kind"), "__v", F.lit(None).cast(e_type).alias("__e")).unionByName(
-        ents.select("__k", "__b", "__ts", F.lit(1).alias("__kind"), F.lit(None).cast(v_type).alias("__v"), "__e")
-    )
-    w = (
-        Window.partitionBy("__k", "__b")
-        .orderBy("__ts", "__kind", F.col("__v.cnn"), F.col("__v.cr").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_bucket = both.withColumn("__m", F.last("__v", ignorenulls=True).over(w)).where(F.col("__kind") == 1)
-
-    # 2. Newest feature row of any earlier bucket, from one summary row per (key, bucket).
-    summary = feat.groupBy("__k", "__b").agg(F.max("__v").alias("__v"))
-    wanted = ents.select("__k", "__b").distinct()
-    chain = summary.select("__k", "__b", F.lit(1).alias("__kind"), "__v").unionByName(
-        wanted.select("__k", "__b", F.lit(0).alias("__kind"), F.lit(None).cast(v_type).alias("__v"))
-    )
-    wk = Window.partitionBy("__k").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = chain.withColumn("__c", F.last("__v", ignorenulls=True).over(wk)).where(F.col("__kind") == 0).select("__k", "__b", "__c")
-
-    matched = in_bucket.join(carry, ["__k", "__b"], "left").withColumn("__m", F.coalesce("__m", "__c"))
-
-    # 3. Time to live, both ends inclusive.
-    ok = F.col("__m").isNotNull()
-    if ttl is not None:
-        ok = ok & (F.unix_micros(F.col("__m.ts")) >= F.unix_micros(F.col("__ts")) - F.lit(_micros(ttl)))
-    feat_type = v_type["f"].dataType
-    extra_out = [F.col("__mt").alias(matched_time)] if matched_time else []
-    extra_null = [F.lit(None).cast("timestamp").alias(matched_time)] if matched_time else []
-    out = matched.select(
+    rows = entities.select(
+        F.struct(*[F.col(quote(c)) for c in ent_cols]).alias("__e"), usable.alias("__usable"),
+        F.col(quote(key)).alias("__k"), F.col(quote(entity_time)).alias("__at"))
+    asked = rows.where("__usable")
+    if as_of is not None:
+        matched = asked.join(_newest_at(feats, as_of, ttl), "__k", "left")
+    else:
+        pairs = asked.select("__k", "__at").distinct()
+        matched = asked.join(_newest_before(pairs, feats, ttl, bucket), ["__k", "__at"], "left")
+
+    # Rows without a key or time match nothing; kept out of the join, they do not gather in one task.
+    out = matched.select("__e", "__f", "__ts").unionByName(rows.where("not __usable").select("__e"), allowMissingColumns=True)
+    return out.select(
         *[F.col("__e").getField(c).alias(c) for c in ent_cols],
-        F.when(ok, F.col("__m.f")).alias("__f"),
-        F.when(ok, F.col("__m.ts")).alias("__mt"),
-    ).select(*[quote(c) for c in ent_cols], *[F.col("__f").getField(c).alias(c) for c in feature_cols], *extra_out)
-
-    nulls = unusable.select(
-        *[quote(c) for c in ent_cols],
-        *[F.lit(None).cast(feat_type[c].dataType).alias(c) for c in feature_cols],
-        *extra_null,
+        *[F.col("__f").getField(c).alias(c) for c in feature_cols],
+        *([F.col("__ts").alias(matched_time)] if matched_time else []),
     )
-    return out.unionByName(nulls)
 
 
 def latest_per_key(df: DataFrame, key: str, time: str, created: str | None = None) -> DataFrame:

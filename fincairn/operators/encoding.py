@@ -7,16 +7,16 @@ shuffle, so scoring never refits anything on the scored rows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fincairn.functions.names import quote
 from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number
+from fincairn.sources.files import read_json, write_json
 
 
 def factorize_codes(df: DataFrame, column: str, order_by: str, name: str | None = None) -> DataFrame:
@@ -56,14 +56,12 @@ class OneHotVocabulary:
                 exprs.append(F.expr(f"{A.indicator_sql(c, lv)} AS {quote(A.level_name(c, lv))}"))
         return df.select("*", *exprs)
 
-    def save(self, path: str) -> None:
-        with open(path, "w", encoding="utf-8") as fh:
-            json.dump({"levels": self.levels, "include_nan": self.include_nan}, fh)
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, {"levels": self.levels, "include_nan": self.include_nan}, path)
 
     @classmethod
-    def load(cls, path: str) -> OneHotVocabulary:
-        with open(path, encoding="utf-8") as fh:
-            data = json.load(fh)
+    def load(cls, spark: SparkSession, path: str) -> OneHotVocabulary:
+        data = read_json(spark, path)
         return cls(data["levels"], data["include_nan"])
 
 

@@ -20,14 +20,18 @@ def to_long(df: DataFrame, keys: Sequence[str], features: Sequence[str] | None =
     """One row per key and feature column, value cast to ``value_type`` (NaN read as NULL).
 
     Implemented as one ``explode`` of an array of (name, value) structs: a
-    narrow, per-row expansion with no shuffle.
+    narrow, per-row expansion with no shuffle.  Features are taken by position,
+    so names that differ only by case are kept apart.
     """
     keys = list(keys)
-    feats = [c for c in (features if features is not None else df.columns) if c not in keys]
+    names = df.columns
+    df = df.toDF(*[c if c in keys else f"__{n}" for n, c in enumerate(names)])
+    places = [n for n, c in enumerate(names) if c not in keys and (features is None or c in features)]
+    feats = [names[n] for n in places]
     if value_type in ("double", "float"):
-        vals = [f"nanvl(CAST({quote(c)} AS {value_type}), NULL)" for c in feats]
+        vals = [f"nanvl(CAST(__{n} AS {value_type}), NULL)" for n in places]
     else:
-        vals = [f"CAST({quote(c)} AS {value_type})" for c in feats]
+        vals = [f"CAST(__{n} AS {value_type})" for n in places]
     pairs = ", ".join(f"{sql_string(c)}, {v}" for c, v in zip(feats, vals))
     stack = F.expr(f"stack({len(feats)}, {pairs}) AS ({quote(feature_col)}, {quote(value_col)})")
     return df.select(*[quote(k) for k in keys], stack)
@@ -56,9 +60,3 @@ def to_long_typed(df: DataFrame, keys: Sequence[str], column_col: str = "column"
         *[quote(k) for k in keys], F.col("__e.c").alias(column_col),
         F.col("__e.n").alias("number"), F.col("__e.t").alias("text"),
     )
-
-
-def to_wide(long_df: DataFrame, keys: Sequence[str], features: Sequence[str],
-            feature_col: str = "feature", value_col: str = "value") -> DataFrame:
-    """Pivot a long table back to one column per listed feature (one shuffle by key)."""
-    return long_df.groupBy(*[quote(k) for k in keys]).pivot(feature_col, list(features)).agg(F.first(value_col))

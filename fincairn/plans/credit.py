@@ -303,7 +303,11 @@ def application_block(train: DataFrame, test: DataFrame,
 
 
 def credit_month_rollup(bureau_balance: DataFrame, status_levels: Sequence[str]) -> DataFrame:
-    """Per bureau credit: first and last month, month count and the share of each status."""
+    """Per bureau credit: first and last month, month count and the share of each status.
+
+    The shares are columns ``STATUS_SHARE_0``, ``STATUS_SHARE_1``, ... in the order of ``status_share_labels``.
+    """
+    shares = A.share_exprs("STATUS", status_levels)
     return (
         bureau_balance.where(F.col("SK_ID_BUREAU").isNotNull())
         .groupBy("SK_ID_BUREAU")
@@ -311,11 +315,16 @@ def credit_month_rollup(bureau_balance: DataFrame, status_levels: Sequence[str])
             F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
             F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX"),
             F.count(F.lit(1)).alias("MONTHS_BALANCE_SIZE"),
-            *A.share_exprs("STATUS", status_levels),
+            *[share.alias(f"STATUS_SHARE_{n}") for n, share in enumerate(shares)],
         )
     )
 
 
+def status_share_labels(status_levels: Sequence[str]) -> dict[str, str]:
+    """The feature name of each share column of ``credit_month_rollup``."""
+    return {f"STATUS_SHARE_{n}": name for n, name in enumerate(A.share_names("STATUS", status_levels))}
+
+
 def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Credits at other lenders: all (BURO_), active (ACTIVE_) and closed (CLOSED_).
 
@@ -327,11 +336,11 @@ def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, vocab: Vocabulary
     months = credit_month_rollup(bureau_balance, status)
     credits = bureau.join(months, "SK_ID_BUREAU", "left")
     cats = [c for c in string_columns(bureau)]
-    status_cols = A.share_names("STATUS", status)
+    labels = status_share_labels(status)
     exprs = A.spec_exprs(BUREAU_SPEC, "BURO_")
     for c in cats:
         exprs += A.share_exprs(c, vocab.get("bureau", c), "BURO_")
-    exprs += A.spec_exprs([(s, ["MEAN"]) for s in status_cols], "BURO_")
+    exprs += A.spec_exprs([(s, ["MEAN"]) for s in labels], "BURO_", labels=labels)
     exprs += A.spec_exprs(BUREAU_SPEC, "ACTIVE_", "CREDIT_ACTIVE <=> 'Active'")
     exprs += A.spec_exprs(BUREAU_SPEC, "CLOSED_", "CREDIT_ACTIVE <=> 'Closed'")
     return credits.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
@@ -345,8 +354,8 @@ def status_rollup_block(bureau: DataFrame, bureau_balance: DataFrame, status_lev
     """
     months = credit_month_rollup(bureau_balance, status_levels)
     credits = bureau.select("SK_ID_BUREAU", KEY).join(months, "SK_ID_BUREAU", "left")
-    status_cols = A.share_names("STATUS", status_levels)
-    exprs = A.spec_exprs([(s, ["MEAN"]) for s in status_cols])
+    labels = status_share_labels(status_levels)
+    exprs = A.spec_exprs([(s, ["MEAN"]) for s in labels], labels=labels)
     exprs += A.spec_exprs([("MONTHS_BALANCE_SIZE", ["SUM"])])
     return credits.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
@@ -403,11 +412,12 @@ def credit_card_block(cc: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Four statistics of every card column and status dummy, plus a row count."""
     levels = vocab.get("credit_card_balance", "NAME_CONTRACT_STATUS")
     numeric = [c for c in cc.columns if c not in ("SK_ID_PREV", KEY, "NAME_CONTRACT_STATUS")]
-    dummies = {A.level_name("NAME_CONTRACT_STATUS", lv): A.indicator("NAME_CONTRACT_STATUS", lv)
-               for lv in list(levels) + [None]}
+    statuses = list(levels) + [None]
+    dummies = {f"STATUS_{n}": A.indicator("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
+    labels = {f"STATUS_{n}": A.level_name("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
     rows = cc.withColumns(dummies)
     spec = [(c, CREDIT_CARD_STATS) for c in numeric + list(dummies)]
-    exprs = A.spec_exprs(spec, "CC_")
+    exprs = A.spec_exprs(spec, "CC_", labels=labels)
     exprs.append(F.count(F.lit(1)).alias("CC_COUNT"))
     return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 

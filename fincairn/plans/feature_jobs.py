@@ -9,9 +9,6 @@ writes.
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +18,13 @@ from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number, head_rows, unique_row_id, zip_with_index
 from fincairn.operators.reshape import to_long, to_long_typed
 from fincairn.plans import credit
-from fincairn.session import input_tag, run_path
+from fincairn.session import fresh_path, input_tag, run_path
 from fincairn.sources import schemas
-from fincairn.sources.files import read_raw, read_raw_tables, write_parquet
+from fincairn.sources.files import read_raw, read_raw_tables, write_json, write_parquet
 
 KEY = credit.KEY
 
-# Feature tables already written in this session, keyed by input folder and cap.
+# Feature tables already written by this application, keyed by input folder and cap.
 _WRITTEN: dict[tuple, tuple[str, credit.FeatureModel]] = {}
 
 
@@ -76,10 +73,6 @@ def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:
     return to_long(credit.credit_card_block(t["credit_card_balance"], vocab), [KEY])
 
 
-def feature_table_dir(spark: SparkSession, folder: str, name: str = "applicant_features") -> str:
-    return run_path(spark, input_tag(folder), name)
-
-
 def capped_tables(tables: dict[str, DataFrame], n: int) -> dict[str, DataFrame]:
     """Each table cut to its first ``n`` rows in ascending order of all its columns (nulls first)."""
     return {
@@ -92,8 +85,9 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
                         cap: int | None = None) -> tuple[str, credit.FeatureModel]:
     """Build the wide applicant feature table from a folder of raw tables and write it.
 
-    The table goes to ``out_dir`` as Parquet, replacing earlier output, with no
-    index column; the fitted feature model is written beside it as JSON.  With
+    The table goes to ``out_dir`` (default: a new folder, so that frames over an
+    earlier build stay readable) as Parquet with no index column; the fitted
+    feature model is written beside it as JSON.  With
     ``cap`` every raw table is first cut to its first ``cap`` rows.
     Returns the folder and the fitted model.
     """
@@ -101,35 +95,35 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     if cap is not None:
         tables = capped_tables(tables, cap)
     wide, model = credit.applicant_feature_table(tables)
-    out_dir = out_dir or feature_table_dir(spark, folder, "applicant_features_debug" if cap is not None else "applicant_features")
-    os.makedirs(out_dir, exist_ok=True)
-    write_parquet(wide, os.path.join(out_dir, "table"))
-    with open(os.path.join(out_dir, "model.json"), "w", encoding="utf-8") as fh:
-        json.dump(model.to_json(), fh)
+    out_dir = out_dir or fresh_path(spark, "applicant_features_debug" if cap is not None else "applicant_features")
+    write_parquet(wide, f"{out_dir}/table")
+    write_json(spark, model.to_json(), f"{out_dir}/model")
     return out_dir, model
 
 
+def _memo(spark: SparkSession, folder: str, cap: int | None = None) -> tuple:
+    return spark.sparkContext.applicationId, folder, cap
+
+
 def feature_table(spark: SparkSession, folder: str, cap: int | None = None) -> tuple[DataFrame, credit.FeatureModel]:
-    """The written wide feature table of a folder, built once per session and input."""
-    memo = (id(spark), os.path.abspath(folder), cap)
+    """The written wide feature table of a folder, built once per application and input."""
+    memo = _memo(spark, folder, cap)
     if memo not in _WRITTEN:
         _WRITTEN[memo] = build_feature_table(spark, folder, cap=cap)
     out_dir, model = _WRITTEN[memo]
-    return spark.read.parquet(os.path.join(out_dir, "table")), model
+    return spark.read.parquet(f"{out_dir}/table"), model
 
 
 def applicant_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the whole applicant feature table; return it in long form."""
-    memo = (id(spark), os.path.abspath(folder), None)
-    _WRITTEN[memo] = build_feature_table(spark, folder)
+    _WRITTEN[_memo(spark, folder)] = build_feature_table(spark, folder)
     wide, _ = feature_table(spark, folder)
     return to_long(wide, [KEY])
 
 
 def applicant_feature_table_debug(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
     """The feature table on the first ``n`` rows of every raw table, written to a debug folder."""
-    memo = (id(spark), os.path.abspath(folder), n)
-    _WRITTEN[memo] = build_feature_table(spark, folder, cap=n)
+    _WRITTEN[_memo(spark, folder, n)] = build_feature_table(spark, folder, cap=n)
     wide, _ = feature_table(spark, folder, cap=n)
     return to_long(wide, [KEY])
 
@@ -210,9 +204,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder, ["application_train", "application_test"])
     vocab = OneHotVocabulary.fit(t["application_train"], ["ORGANIZATION_TYPE", "NAME_INCOME_TYPE"])
-    out = run_path(spark, input_tag(folder))
-    os.makedirs(out, exist_ok=True)
-    vocab.save(os.path.join(out, "one_hot_vocabulary.json"))
+    vocab.save(spark, run_path(spark, input_tag(folder), "one_hot_vocabulary"))
     encoded = vocab.transform(t["application_test"].select(KEY, "ORGANIZATION_TYPE", "NAME_INCOME_TYPE"))
     return to_long(encoded.drop("ORGANIZATION_TYPE", "NAME_INCOME_TYPE"), [KEY], value_type="int")
 

@@ -7,9 +7,7 @@ never refit anything on the rows they score.
 
 from __future__ import annotations
 
-import json
 import logging
-import os
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -25,7 +23,7 @@ from fincairn.plans import store as ST
 from fincairn.plans import store_jobs as SJ
 from fincairn.plans.feature_jobs import feature_table
 from fincairn.session import input_tag, run_path
-from fincairn.sources.files import write_csv
+from fincairn.sources.files import path_exists, write_csv, write_json
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +31,7 @@ KEY, LABEL = "SK_ID_CURR", "TARGET"
 
 
 def model_dir(spark: SparkSession, name: str, folder: str) -> str:
-    path = run_path(spark, input_tag(folder), "models", name)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return run_path(spark, input_tag(folder), "models", name)
 
 
 def predictions_dir(spark: SparkSession, name: str, folder: str) -> str:
@@ -47,12 +43,11 @@ def feature_columns(df: DataFrame, exclude: tuple[str, ...]) -> list[str]:
     return [c for c in df.columns if c not in exclude]
 
 
-def save_model(model: PipelineModel, path: str, metrics: dict | None = None) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: dict | None = None) -> None:
     """Save preparation and classifier together, replacing earlier output, with metrics beside."""
     model.write().overwrite().save(path)
     if metrics is not None:
-        with open(path.rstrip("/") + ".metrics.json", "w", encoding="utf-8") as fh:
-            json.dump(metrics, fh)
+        write_json(spark, metrics, path.rstrip("/") + ".metrics")
 
 
 def _evaluate(model: PipelineModel, rows: DataFrame, key: str, label: str) -> tuple[float | None, float | None]:
@@ -91,7 +86,7 @@ def train_mlp(spark: SparkSession, folder: str) -> DataFrame:
     wide, _ = feature_table(spark, folder)
     labelled = wide.where(F.col(LABEL).isNotNull())
     model, metrics = fit_validated_mlp(labelled, KEY, LABEL, (KEY, LABEL))
-    save_model(model, model_dir(spark, "mlp", folder), metrics)
+    save_model(spark, model, model_dir(spark, "mlp", folder), metrics)
     preds = C.score(model, wide.where(F.col(LABEL).isNull()), KEY, LABEL)
     write_csv(preds, predictions_dir(spark, "mlp", folder))
     return preds
@@ -99,7 +94,7 @@ def train_mlp(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_or_train(spark: SparkSession, folder: str, name: str, trainer) -> PipelineModel:
     path = model_dir(spark, name, folder)
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         trainer(spark, folder)
     return PipelineModel.load(path)
 
@@ -121,7 +116,7 @@ def train_from_store(spark: SparkSession, folder: str, now: str = SJ.NOW) -> Dat
     rows = SJ.retrieve_training_rows(spark, folder, now=now)
     labelled = rows.where(F.col("target").isNotNull())
     model, metrics = fit_validated_mlp(labelled, ST.STORE_KEY, "target", STORE_EXCLUDE)
-    save_model(model, model_dir(spark, "store_mlp", folder), metrics)
+    save_model(spark, model, model_dir(spark, "store_mlp", folder), metrics)
     unlabelled = rows.where(F.col("target").isNull())
     write_csv(C.score(model, unlabelled, ST.STORE_KEY, "target"), predictions_dir(spark, "store_train", folder))
     schema = StructType([StructField("rows_train", LongType()), StructField("rows_validation", LongType()),
@@ -158,8 +153,7 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     prep = Preparation.fit(wide.where(F.col(LABEL).isNotNull()), feats)
     pipe = prep.model()
     pipe.write().overwrite().save(model_dir(spark, "design_matrix", folder))
-    with open(model_dir(spark, "design_matrix", folder) + ".json", "w", encoding="utf-8") as fh:
-        fh.write(prep.to_json())
+    write_json(spark, prep.to_json(), model_dir(spark, "design_matrix", folder) + ".constants")
     out = pipe.transform(wide)
     return out.select(KEY, F.col(LABEL).cast("int").alias(LABEL), vector_to_array(FEATURES).alias("features"))
 
@@ -172,7 +166,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     unlabelled = wide.where(F.col(LABEL).isNull())
     before = C.score(model, unlabelled, KEY, "score_before")
     path = model_dir(spark, "roundtrip", folder)
-    save_model(model, path, metrics)
+    save_model(spark, model, path, metrics)
     other = spark.newSession()
     reloaded = PipelineModel.read().session(other).load(path)
     after = C.score(reloaded, other.read.parquet(*wide.inputFiles()).where(F.col(LABEL).isNull()), KEY, "score_after")

@@ -8,9 +8,7 @@ collected.  The newest-row-per-key snapshot stands in for an online store.
 
 from __future__ import annotations
 
-import json
 import logging
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -101,11 +99,12 @@ def view_features(view: FeatureView, refs: Sequence[str] | None) -> list[str]:
 
 def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views: Sequence[FeatureView],
                         refs: Sequence[str] | None = None, matched_time: str | None = None,
-                        entity_time: str = EVENT_TIME) -> DataFrame:
+                        entity_time: str = EVENT_TIME, as_of: datetime | str | None = None) -> DataFrame:
     """Point-in-time features of several views for entity rows (a DataFrame or a SQL query).
 
     Each view is joined in turn with the as-of join; the entity columns
-    (labels, for instance) pass through unchanged.  The result stays lazy and
+    (labels, for instance) pass through unchanged.  ``as_of`` is the time that
+    all entity rows share, if they do, which makes the join much cheaper.  The result stays lazy and
     distributed.
     """
     out = spark.sql(entity_rows) if isinstance(entity_rows, str) else entity_rows
@@ -114,6 +113,10 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
         if not feats:
             continue
         src = view.source.read(spark)
+        if view.schema is not None:
+            src = conform(src, view.schema)
+        if len(view.entity.join_keys) != 1:
+            raise ValueError(f"view {view.name!r}: entities are joined on one key, not {view.entity.join_keys}")
         key = view.entity.join_keys[0]
         src = src.select(key, view.source.timestamp_field,
                          *([view.source.created_timestamp_column] if view.source.created_timestamp_column else []),
@@ -121,7 +124,7 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
         out = point_in_time_join(
             out, src, key=key, entity_time=entity_time, feature_time=view.source.timestamp_field,
             feature_cols=feats, created=view.source.created_timestamp_column, ttl=view.ttl,
-            matched_time=matched_time,
+            matched_time=matched_time, as_of=as_of,
         )
     return out
 
@@ -212,77 +215,27 @@ def entity_sql(table: str, as_of: datetime | str, cutoff: datetime | str, after:
 # --------------------------------------------------------------------------------------------
 
 
-class SnapshotTable:
-    """A newest-row-per-key table kept as numbered Parquet versions plus a small state file.
-
-    Each change writes a complete new version and then moves the pointer in the
-    state file, so readers never see a half-written table and the previous
-    version can be read while the next one is built.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def _state_file(self) -> str:
-        return os.path.join(self.path, "_state.json")
-
-    def state(self) -> dict:
-        try:
-            with open(self._state_file(), encoding="utf-8") as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return {"version": 0}
-
-    def _write_state(self, state: dict) -> None:
-        os.makedirs(self.path, exist_ok=True)
-        tmp = self._state_file() + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(state, fh)
-        os.replace(tmp, self._state_file())
-
-    def exists(self) -> bool:
-        return self.state().get("version", 0) > 0
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        v = self.state()["version"]
-        return spark.read.parquet(os.path.join(self.path, f"v{v:06d}"))
-
-    def replace(self, df: DataFrame, **meta) -> None:
-        """Write ``df`` as the next version, then point the table at it."""
-        state = self.state()
-        v = state.get("version", 0) + 1
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{v:06d}"))
-        state.update(meta)
-        state["version"] = v
-        self._write_state(state)
-
-
 def latest_snapshot(stats: DataFrame, key: str = "driver_id", time: str = EVENT_TIME,
                     created: str = CREATED) -> DataFrame:
     """Newest row per key as a table in place of an online store."""
     return latest_per_key(stats, key, time, created)
 
 
-def materialize_incremental(spark: SparkSession, snapshot: SnapshotTable, stats: DataFrame,
+def materialize_incremental(spark: SparkSession, snapshot: str, stats: DataFrame,
                             start: datetime | str, end: datetime | str, key: str = "driver_id",
                             time: str = EVENT_TIME, created: str = CREATED) -> DataFrame:
-    """Upsert the rows with ``start <= time < end`` into a newest-row-per-key snapshot.
+    """Upsert the rows with ``start <= time < end`` into the newest-row-per-key table ``snapshot``.
 
     Per key the newer of the stored row and the window's newest row is kept;
     keys without window rows stay untouched and new keys are inserted.
     Taking the newest row is idempotent, so rerunning a window changes nothing.
-    ``end`` is recorded as the next window's start.
+    ``end`` is kept with the table as the next window's start (property ``next_start``).
     """
-    lo, hi = ts_literal(start), ts_literal(end)
-    window_rows = stats.where((F.col(time) >= lo) & (F.col(time) < hi))
-    newest = latest_per_key(window_rows, key, time, created)
-    if snapshot.exists():
-        current = snapshot.read(spark)
-        merged = latest_per_key(current.unionByName(newest), key, time, created)
-    else:
-        merged = newest
-    snapshot.replace(merged, next_start=utc(end).isoformat())
-    return snapshot.read(spark)
+    window_rows = stats.where((F.col(time) >= ts_literal(start)) & (F.col(time) < ts_literal(end)))
+    if spark.catalog.tableExists(snapshot):
+        window_rows = spark.table(snapshot).unionByName(window_rows)
+    save_table(latest_per_key(window_rows, key, time, created), snapshot, next_start=utc(end).isoformat())
+    return spark.table(snapshot)
 
 
 # --------------------------------------------------------------------------------------------
@@ -310,8 +263,8 @@ def declared_schema(df: DataFrame, exclude: Sequence[str] = ()) -> StructType:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast columns to the declared schema; values that do not fit become NULL."""
-    return df.select(*[F.col(quote(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Cast the declared columns to their types and keep the others; values that do not fit become NULL."""
+    return df.withColumns({f.name: F.col(quote(f.name)).try_cast(f.dataType) for f in schema.fields})
 
 
 def conform_report(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

@@ -15,12 +15,13 @@ from fincairn.functions.timecalc import add_months, utc
 from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
 from fincairn.plans.feature_jobs import feature_table
-from fincairn.session import fresh_path
 from fincairn.sources.files import read_raw, save_table, table_properties
 
 NOW = "2026-06-01T00:00:00Z"
 STORE_TABLE = "applicant_feature_store"
 DRIVER_TABLE = "driver_stats1"
+SNAPSHOT_TABLE = "driver_latest"
+MATERIALIZED_TABLE = "driver_materialized"
 APPLICANT_TTL = timedelta(days=3650)
 DRIVER_TTL = timedelta(days=7)
 DRIVER_FEATURES = ("conv_rate", "acc_rate", "avg_daily_trips")
@@ -58,7 +59,7 @@ def retrieve_training_rows(spark: SparkSession, folder: str, cutoff: str | None
     cutoff, as_of = cutoff or now, as_of or now
     service = applicant_service(spark)
     sql = ST.entity_sql(STORE_TABLE, as_of, cutoff)
-    return ST.historical_features(spark, sql, service.views)
+    return ST.historical_features(spark, sql, service.views, as_of=as_of)
 
 
 def retrieve_scoring_rows(spark: SparkSession, folder: str, as_of: str | None = None, now: str = NOW) -> DataFrame:
@@ -67,7 +68,7 @@ def retrieve_scoring_rows(spark: SparkSession, folder: str, as_of: str | None =
     as_of = as_of or add_months(utc(now), 36).isoformat()
     service = applicant_service(spark)
     sql = ST.entity_sql(STORE_TABLE, as_of, add_months(utc(now), 12), after=True)
-    return ST.historical_features(spark, sql, service.views)
+    return ST.historical_features(spark, sql, service.views, as_of=as_of)
 
 
 def _retrieved_long(df: DataFrame) -> DataFrame:
@@ -115,15 +116,14 @@ def driver_features_as_of_now(spark: SparkSession, folder: str, as_of: str = NOW
 
     stats = read_raw(spark, folder, "driver_stats")
     requests = read_raw(spark, folder, "driver_requests").withColumn(ST.EVENT_TIME, ts_literal(as_of))
-    return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS)
+    return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS, as_of=as_of)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Newest row per driver, written as a snapshot table and read back."""
     stats = read_raw(spark, folder, "driver_stats")
-    snap = ST.SnapshotTable(fresh_path(spark, "driver_snapshot"))
-    snap.replace(ST.latest_snapshot(stats))
-    return snap.read(spark)
+    save_table(ST.latest_snapshot(stats), SNAPSHOT_TABLE)
+    return spark.table(SNAPSHOT_TABLE)
 
 
 def materialize_incremental(spark: SparkSession, folder: str, start: str = "2026-05-01T00:00:00Z",
@@ -132,9 +132,9 @@ def materialize_incremental(spark: SparkSession, folder: str, start: str = "2026
     from fincairn.functions.timecalc import ts_literal
 
     stats = read_raw(spark, folder, "driver_stats")
-    snap = ST.SnapshotTable(fresh_path(spark, "driver_materialized"))
-    snap.replace(ST.latest_snapshot(stats.where(F.col(ST.EVENT_TIME) < ts_literal(start))), next_start=utc(start).isoformat())
-    return ST.materialize_incremental(spark, snap, stats, start, end)
+    before = ST.latest_snapshot(stats.where(F.col(ST.EVENT_TIME) < ts_literal(start)))
+    save_table(before, MATERIALIZED_TABLE, next_start=utc(start).isoformat())
+    return ST.materialize_incremental(spark, MATERIALIZED_TABLE, stats, start, end)
 
 
 def store_spot_check(spark: SparkSession, folder: str, keys: list[int] | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def store_spot_check(spark: SparkSession, folder: str, keys: list[int] | None =
     from fincairn.functions.timecalc import ts_literal
 
     entities = spark.createDataFrame([(int(k),) for k in keys], f"{ST.STORE_KEY} bigint").withColumn(ST.EVENT_TIME, ts_literal(NOW))
-    retrieved = ST.historical_features(spark, entities, applicant_service(spark).views, matched_time="__matched")
+    retrieved = ST.historical_features(spark, entities, applicant_service(spark).views, matched_time="__matched", as_of=NOW)
     return ST.spot_check(retrieved, wide, keys, ST.STORE_KEY, "SK_ID_CURR", "__matched")
 
 

@@ -55,12 +55,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
-_RUNS: dict[int, str] = {}
+_RUNS: dict[str, str] = {}
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:
-    """A path under this session's own run folder (one fresh folder per session)."""
-    run = _RUNS.setdefault(id(spark), f"run-{uuid.uuid4().hex[:12]}")
+    """A path under this application's own run folder (one fresh folder per application)."""
+    run = _RUNS.setdefault(spark.sparkContext.applicationId, f"run-{uuid.uuid4().hex[:12]}")
     return work_path(spark, run, *parts)
 
 

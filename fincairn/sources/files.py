@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -95,6 +96,22 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def write_json(spark: SparkSession, data: object, path: str) -> None:
+    """Write small metadata (levels, metrics) as one line of JSON, replacing earlier output."""
+    spark.range(1).select(F.lit(json.dumps(data))).coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """Read metadata that ``write_json`` wrote."""
+    return json.loads(spark.read.text(path).first()[0])
+
+
 def save_table(df: DataFrame, name: str, **properties: str) -> None:
     """Write a new managed Parquet table and point the name that readers use at it.
 
@@ -113,8 +130,3 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
         return {}
     return {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by name."""
-    return spark.table(name)

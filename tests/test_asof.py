@@ -77,6 +77,20 @@ def test_matches_brute_force(spark):
     assert _join(spark, uniq, ents, ttl=ttl, bucket=timedelta(hours=5)) == _brute(uniq, ents, ttl)
 
 
+def test_one_shared_time_agrees_with_brute_force(spark):
+    rng = random.Random(4)
+    t = T0 + timedelta(hours=90)
+    feats = [(k, T0 + timedelta(hours=h), T0 + timedelta(hours=c), float(h * 10 + c))
+             for k in (1, 2, 3) for h in rng.sample(range(200), 60) for c in (0, 1)]
+    ents = [(rng.choice([1, 1, 1, 2, 4, None]), t, i) for i in range(60)]
+    f, e = spark.createDataFrame(feats, FEAT), spark.createDataFrame(ents, ENT)
+    for ttl in (timedelta(hours=2), timedelta(days=9)):
+        out = point_in_time_join(e, f, "k", "t", "ts", ["v"], "created", ttl, as_of=t, matched_time="seen")
+        assert sorted([(r["k"], r["t"], r["label"], r["v"]) for r in out.collect()], key=str) == _brute(feats, ents, ttl)
+        assert out.where("(seen IS NULL) <> (v IS NULL)").count() == 0
+        assert _join(spark, feats, ents, ttl) == _brute(feats, ents, ttl)
+
+
 def test_latest_per_key_keeps_the_row_whole(spark):
     rows = [(1, T0, T0, 1.0), (1, T0 + timedelta(hours=1), None, None), (2, T0, None, 2.0), (2, T0, T0, 3.0), (None, T0, T0, 9.0)]
     df = spark.createDataFrame(rows, FEAT)
