@@ -34,6 +34,12 @@ def normalize_names(names: Iterable[str]) -> dict[str, str]:
     return mapping
 
 
+def columns_by_parts(names: Iterable[str], included: Iterable[str], excluded: Iterable[str] = ()) -> list[str]:
+    """The names that contain every included part and no excluded one, as plain text, in their order."""
+    included, excluded = list(included), list(excluded)
+    return [n for n in names if all(p in n for p in included) and not any(p in n for p in excluded)]
+
+
 def quote(name: str) -> str:
     """Back-quote a column name for use in SQL or ``F.col``."""
     return "`" + name.replace("`", "``") + "`"

@@ -53,6 +53,16 @@ def score(model: PipelineModel, df: DataFrame, key: str, name: str) -> DataFrame
     return probability_of_default(scored, name).select(key, name)
 
 
+def fit_gbt(train: DataFrame, prep: Preparation, label: str, rounds: int, **params) -> PipelineModel:
+    """Boosted trees with logistic loss and a fixed number of rounds, as one pipeline with the preparation."""
+    pipe = prep.model()
+    prepared = pipe.transform(train).withColumn(LABEL, F.col(label).cast("double")).select(FEATURES, LABEL).cache()
+    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, lossType="logistic", **params)
+    model = gbt.fit(prepared)
+    prepared.unpersist()
+    return PipelineModel(stages=[*pipe.stages, model])
+
+
 @dataclass
 class GbtResult:
     model: PipelineModel

@@ -26,8 +26,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fincairn.functions.names import quote
@@ -73,39 +75,48 @@ def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None,
     return found.groupBy("__k", "__ts", "__cr", "__at").agg(F.max("__f").alias("__f")).drop("__cr")
 
 
+def _key(names: str | Sequence[str]) -> tuple[Column, Column]:
+    """One value for a key of one or several columns, and whether no part of it is missing."""
+    parts = [F.col(quote(c)) for c in ([names] if isinstance(names, str) else names)]
+    known = reduce(and_, [c.isNotNull() for c in parts])
+    return (parts[0] if len(parts) == 1 else F.struct(*[c.alias(f"k{n}") for n, c in enumerate(parts)])), known
+
+
 def point_in_time_join(
     entities: DataFrame,
     features: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     entity_time: str,
     feature_time: str,
     feature_cols: Sequence[str],
     created: str | None = None,
     ttl: timedelta | None = None,
     bucket: timedelta = DEFAULT_BUCKET,
-    feature_key: str | None = None,
+    feature_key: str | Sequence[str] | None = None,
     matched_time: str | None = None,
     as_of: datetime | str | None = None,
 ) -> DataFrame:
     """Entity rows with the point-in-time feature values; see the module text for the rules.
 
+    A key of several columns matches where all of them are equal.
     Give ``as_of`` when every entity row has that one time; ``entity_time`` is then only passed through.
     Output columns: the entity columns in their order, then ``feature_cols``,
     then (if ``matched_time`` is given) the event time of the matched feature row.
     """
-    fkey = feature_key or key
+    fkey, fknown = _key(feature_key or key)
+    ekey, eknown = _key(key)
     # A missing creation time sorts lowest and still joins by equality.
     age = F.coalesce(F.unix_micros(quote(created)), F.lit(-(2**63))) if created else F.lit(0)
-    feats = features.where(F.col(quote(fkey)).isNotNull() & F.col(quote(feature_time)).isNotNull()).select(
-        F.col(quote(fkey)).alias("__k"), F.col(quote(feature_time)).alias("__ts"), age.cast("long").alias("__cr"),
+    feats = features.where(fknown & F.col(quote(feature_time)).isNotNull()).select(
+        fkey.alias("__k"), F.col(quote(feature_time)).alias("__ts"), age.cast("long").alias("__cr"),
         F.struct(*[F.col(quote(c)) for c in feature_cols]).alias("__f"),
     )
 
     ent_cols = entities.columns
-    usable = F.col(quote(key)).isNotNull() & F.col(quote(entity_time)).isNotNull()
+    usable = eknown & F.col(quote(entity_time)).isNotNull()
     rows = entities.select(
         F.struct(*[F.col(quote(c)) for c in ent_cols]).alias("__e"), usable.alias("__usable"),
-        F.col(quote(key)).alias("__k"), F.col(quote(entity_time)).alias("__at"))
+        ekey.alias("__k"), F.col(quote(entity_time)).alias("__at"))
     asked = rows.where("__usable")
     if as_of is not None:
         matched = asked.join(_newest_at(feats, as_of, ttl), "__k", "left")

@@ -377,12 +377,12 @@ def previous_block(previous: DataFrame, vocab: Vocabulary) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
-def pos_cash_block(pos: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Monthly point-of-sale and cash snapshots: months, days past due, status mix, row count."""
+def pos_cash_block(pos: DataFrame, vocab: Vocabulary, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Monthly point-of-sale and cash snapshots: months, days past due, status mix, row count (one row per ``keys``)."""
     exprs = A.spec_exprs(POS_SPEC, "POS_")
     exprs += A.share_exprs("NAME_CONTRACT_STATUS", vocab.get("pos_cash_balance", "NAME_CONTRACT_STATUS"), "POS_")
     exprs.append(F.count(F.lit(1)).alias("POS_COUNT"))
-    return pos.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
+    return pos.where(F.col(KEY).isNotNull()).groupBy(*keys).agg(*exprs)
 
 
 def installment_rows(ins: DataFrame) -> DataFrame:
@@ -408,10 +408,10 @@ def installment_block(ins: DataFrame) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
-def credit_card_block(cc: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Four statistics of every card column and status dummy, plus a row count."""
+def credit_card_block(cc: DataFrame, vocab: Vocabulary, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Four statistics of every card column and status dummy, plus a row count (one row per ``keys``)."""
     levels = vocab.get("credit_card_balance", "NAME_CONTRACT_STATUS")
-    numeric = [c for c in cc.columns if c not in ("SK_ID_PREV", KEY, "NAME_CONTRACT_STATUS")]
+    numeric = [c for c in cc.columns if c not in ("SK_ID_PREV", *keys, "NAME_CONTRACT_STATUS")]
     statuses = list(levels) + [None]
     dummies = {f"STATUS_{n}": A.indicator("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
     labels = {f"STATUS_{n}": A.level_name("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
@@ -419,7 +419,7 @@ def credit_card_block(cc: DataFrame, vocab: Vocabulary) -> DataFrame:
     spec = [(c, CREDIT_CARD_STATS) for c in numeric + list(dummies)]
     exprs = A.spec_exprs(spec, "CC_", labels=labels)
     exprs.append(F.count(F.lit(1)).alias("CC_COUNT"))
-    return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
+    return rows.where(F.col(KEY).isNotNull()).groupBy(*keys).agg(*exprs)
 
 
 # --------------------------------------------------------------------------------------------

@@ -9,11 +9,14 @@ writes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fincairn.functions import scalar as S
-from fincairn.functions.names import normalize_names, quote
+from fincairn.functions.names import columns_by_parts, normalize_names, quote
+from fincairn.functions.timecalc import add_months, ts_literal, utc
 from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number, head_rows, unique_row_id, zip_with_index
 from fincairn.operators.reshape import to_long, to_long_typed
@@ -60,6 +63,49 @@ def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
     return to_long(credit.pos_cash_block(t["pos_cash_balance"], vocab), [KEY])
 
 
+MONTH = "event_timestamp"
+
+
+def known_months(df: DataFrame, now: str, months: Sequence[int]) -> DataFrame:
+    """Monthly rows as they were known at each of ``months`` (0 is the newest), with that month's time.
+
+    ``MONTHS_BALANCE`` counts back from the month that is looked at.
+    """
+    times = F.array(*[F.struct(F.lit(m).alias("back"), ts_literal(add_months(utc(now), m)).alias("time")) for m in months])
+    seen = df.withColumn("__at", F.explode(F.filter(times, lambda t: F.col("MONTHS_BALANCE") <= t["back"])))
+    return seen.withColumns({"MONTHS_BALANCE": F.col("MONTHS_BALANCE") - F.col("__at.back"), MONTH: F.col("__at.time")}).drop("__at")
+
+
+def monthly_feature_backfill(spark: SparkSession, folder: str, now: str = "2026-06-01T00:00:00Z",
+                             months: Sequence[int] = tuple(range(0, -12, -1)), history: str | None = None) -> DataFrame:
+    """Loan and card features of each applicant as they stood at each of ``months``, long form.
+
+    The versions are written under ``history`` (default: a new folder), one table for each block and one
+    partition for each month, so that running a month again replaces that month alone.  With its key and event
+    time, such a table is a source for point-in-time retrieval.
+    """
+    t = _tables(spark, folder, ["pos_cash_balance", "credit_card_balance"])
+    vocab = credit.fit_vocabulary(t)
+    history = history or fresh_path(spark, "feature_history")
+    long = []
+    for name, block in [("pos_cash_balance", credit.pos_cash_block), ("credit_card_balance", credit.credit_card_block)]:
+        versions = block(known_months(t[name], now, months), vocab, (KEY, MONTH)).withColumn("month", F.date_format(MONTH, "yyyy-MM"))
+        path = f"{history}/{name}"
+        versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+        long.append(to_long(spark.read.schema(versions.schema).parquet(path).drop("month"), [KEY, MONTH]))
+    return long[0].unionByName(long[1])
+
+
+def select_by_pattern(spark: SparkSession, folder: str, included: Sequence[str] = ("FLAG_",),
+                      excluded: Sequence[str] = ("FLAG_DOC", "_FLAG_")) -> DataFrame:
+    """Application columns whose names hold every included and no excluded part, as text in long form."""
+    app = read_raw(spark, folder, "application_train")
+    chosen = columns_by_parts([c for c in app.columns if c != KEY], included, excluded)
+    if not chosen:
+        return app.where("false").select(KEY, F.lit("").alias("column"), F.lit(None).cast("string").alias("value"))
+    return to_long(app.select(KEY, *chosen), [KEY], feature_col="column", value_type="string")
+
+
 def installment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Instalment payment features per applicant, one wide row each."""
     ins = read_raw(spark, folder, "installments_payments")

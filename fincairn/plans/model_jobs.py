@@ -18,11 +18,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from fincairn.modeling import classifiers as C
 from fincairn.modeling.metrics import log_loss, roc_auc
 from fincairn.modeling.preparation import FEATURES, Preparation
-from fincairn.operators.sampling import random_split, tail_validation_split
+from fincairn.modeling.screening import correlated_pairs, population_stability, reference_profile
+from fincairn.operators.reshape import to_long
+from fincairn.operators.sampling import hash_bucket, random_split, tail_validation_split
 from fincairn.plans import store as ST
 from fincairn.plans import store_jobs as SJ
 from fincairn.plans.feature_jobs import feature_table
-from fincairn.session import input_tag, run_path
+from fincairn.session import fresh_path, input_tag, run_path
 from fincairn.sources.files import path_exists, write_csv, write_json
 
 log = logging.getLogger(__name__)
@@ -198,6 +200,54 @@ def train_gbt(spark: SparkSession, folder: str, max_rounds: int = 5000, patience
     return spark.createDataFrame([(int(result.rounds), auc)], schema)
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability of every feature between the labelled applicants and those to score.
+
+    The cut points and shares of the labelled ones are saved, to hold later batches against.
+    """
+    wide, _ = feature_table(spark, folder)
+    feats = feature_columns(wide, (KEY, LABEL))
+    labelled, unlabelled = (to_long(wide.where(rows), [KEY], feats).drop(KEY) for rows in (f"{LABEL} is not null", f"{LABEL} is null"))
+    path = fresh_path(spark, "feature_profile")
+    reference_profile(labelled).write.parquet(path)
+    report = population_stability(spark.read.parquet(path), unlabelled)
+    if not report.isEmpty():
+        return report
+    # Without labelled applicants there is nothing to compare with; missing values can still be counted.
+    nulls = unlabelled.groupBy("feature").agg(F.avg(F.col("value").isNull().cast("double")).alias("null_actual"))
+    return nulls.select("feature", F.lit(None).cast("double").alias("psi"), F.lit(None).cast("double").alias("null_expected"), "null_actual")
+
+
+def redundant_features(spark: SparkSession, folder: str, threshold: float = 0.95) -> DataFrame:
+    """Pairs of features that say nearly the same about the labelled applicants."""
+    wide, _ = feature_table(spark, folder)
+    labelled = wide.where(F.col(LABEL).isNotNull())
+    return correlated_pairs(labelled, Preparation.fit(labelled, feature_columns(wide, (KEY, LABEL))), threshold)
+
+
+def cross_validated_scores(spark: SparkSession, folder: str, folds: int = 5, seed: int = 42, rounds: int = 10) -> DataFrame:
+    """Every labelled applicant scored by boosted trees, and a preparation, that were fitted without its fold."""
+    wide, _ = feature_table(spark, folder)
+    labelled = wide.where(F.col(LABEL).isNotNull()).withColumn("fold", hash_bucket(KEY, seed, folds).cast("int"))
+    feats = feature_columns(wide, (KEY, LABEL))
+    path = fresh_path(spark, "cross_validated_scores")
+    for fold in range(folds):
+        others, held_out = labelled.where(F.col("fold") != fold), labelled.where(F.col("fold") == fold)
+        classes = [r[0] for r in others.select(LABEL).distinct().collect()]
+        if len(classes) == 2:
+            model = C.fit_gbt(others, Preparation.fit(others, feats), LABEL, rounds, maxDepth=3, seed=seed)
+            scores = C.score(model, held_out.withColumn("__row", F.struct(KEY, "fold", LABEL)), "__row", "probability")
+        else:
+            only = float(classes[0]) if classes else 0.0
+            scores = held_out.select(F.struct(KEY, "fold", LABEL).alias("__row"), F.lit(only).alias("probability"))
+        scores.select(f"__row.{KEY}", "__row.fold", F.col(f"__row.{LABEL}").cast("int").alias("label"), "probability").write.mode("append").parquet(path)
+    scored = spark.read.parquet(path)
+    for name, rows in [(f"fold {n}", scored.where(F.col("fold") == n)) for n in range(folds)] + [("all folds", scored)]:
+        print(f"{name}: AUC {roc_auc(rows, 'probability', 'label').first()['auc']}, "
+              f"log loss {log_loss(rows, 'probability', 'label').first()['log_loss']}")
+    return scored
+
+
 def draw_search_space(trials: int, seed: int = 123) -> list[dict]:
     """Seeded draws from the boosted-tree search space (same seed, same parameters)."""
     rng = np.random.RandomState(seed)

@@ -99,13 +99,15 @@ def view_features(view: FeatureView, refs: Sequence[str] | None) -> list[str]:
 
 def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views: Sequence[FeatureView],
                         refs: Sequence[str] | None = None, matched_time: str | None = None,
-                        entity_time: str = EVENT_TIME, as_of: datetime | str | None = None) -> DataFrame:
+                        entity_time: str = EVENT_TIME, as_of: datetime | str | None = None,
+                        full_names: bool = False) -> DataFrame:
     """Point-in-time features of several views for entity rows (a DataFrame or a SQL query).
 
     Each view is joined in turn with the as-of join; the entity columns
     (labels, for instance) pass through unchanged.  ``as_of`` is the time that
-    all entity rows share, if they do, which makes the join much cheaper.  The result stays lazy and
-    distributed.
+    all entity rows share, if they do, which makes the join much cheaper.  With ``full_names`` a feature
+    is called ``view__feature``, for views that use the same names.  Entity rows without a view's key
+    columns are refused.  The result stays lazy and distributed.
     """
     out = spark.sql(entity_rows) if isinstance(entity_rows, str) else entity_rows
     for view in views:
@@ -115,15 +117,16 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
         src = view.source.read(spark)
         if view.schema is not None:
             src = conform(src, view.schema)
-        if len(view.entity.join_keys) != 1:
-            raise ValueError(f"view {view.name!r}: entities are joined on one key, not {view.entity.join_keys}")
-        key = view.entity.join_keys[0]
-        src = src.select(key, view.source.timestamp_field,
+        keys = view.entity.join_keys
+        if missing := [k for k in keys if k not in out.columns]:
+            raise ValueError(f"view {view.name!r}: the entity rows lack the key columns {missing}")
+        names = {c: f"{view.name}__{c}" if full_names else c for c in feats}
+        src = src.select(*keys, view.source.timestamp_field,
                          *([view.source.created_timestamp_column] if view.source.created_timestamp_column else []),
-                         *[quote(c) for c in feats])
+                         *[F.col(quote(c)).alias(name) for c, name in names.items()])
         out = point_in_time_join(
-            out, src, key=key, entity_time=entity_time, feature_time=view.source.timestamp_field,
-            feature_cols=feats, created=view.source.created_timestamp_column, ttl=view.ttl,
+            out, src, key=keys, entity_time=entity_time, feature_time=view.source.timestamp_field,
+            feature_cols=list(names.values()), created=view.source.created_timestamp_column, ttl=view.ttl,
             matched_time=matched_time, as_of=as_of,
         )
     return out

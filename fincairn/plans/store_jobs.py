@@ -110,6 +110,26 @@ def features_by_refs(spark: SparkSession, folder: str) -> DataFrame:
     return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS)
 
 
+ZONE_FEATURES = ("conv_rate", "trips")
+ZONE_TTL = timedelta(days=3)
+
+
+def driver_services(spark: SparkSession, folder: str) -> dict[str, ST.FeatureService]:
+    """The feature services over driver statistics, by name."""
+    hourly = driver_view(read_raw(spark, folder, "driver_stats"))
+    zones = ST.FeatureView(
+        "driver_zone_stats", ST.Entity("driver_in_zone", ("driver_id", "zone_id")),
+        ST.Source(frame=read_raw(spark, folder, "driver_zone_stats")), ZONE_FEATURES, ZONE_TTL,
+    )
+    return {s.name: s for s in [ST.FeatureService("trip_service", (hourly, zones))]}
+
+
+def features_multi_view(spark: SparkSession, folder: str, service: str = "trip_service") -> DataFrame:
+    """Trip requests with the driver's features and those of the driver in the zone, each matched on its own."""
+    views = driver_services(spark, folder)[service].views
+    return ST.historical_features(spark, read_raw(spark, folder, "trip_requests"), views, full_names=True)
+
+
 def driver_features_as_of_now(spark: SparkSession, folder: str, as_of: str = NOW) -> DataFrame:
     """Driver features for every entity row at one shared as-of time."""
     from fincairn.functions.timecalc import ts_literal

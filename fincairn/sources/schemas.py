@@ -128,6 +128,14 @@ _TABLES: dict[str, list[tuple[str, str]]] = {
         ("driver_id", "bigint"), ("event_timestamp", "timestamp"),
         ("label_driver_reported_satisfaction", "int"),
     ],
+    "driver_zone_stats": [
+        ("driver_id", "bigint"), ("zone_id", "bigint"), ("event_timestamp", "timestamp"), ("created", "timestamp"),
+        ("conv_rate", "float"), ("trips", "bigint"),
+    ],
+    "trip_requests": [
+        ("request_id", "bigint"), ("driver_id", "bigint"), ("zone_id", "bigint"), ("event_timestamp", "timestamp"),
+        ("label_trip_completed", "int"),
+    ],
 }
 
 # The eight raw tables the applicant feature table is built from.
