@@ -242,6 +242,16 @@ def test_main_text_of_pages(spark):
         1: "One & two\nthree", 2: "Another", 3: "Head\nText bold", 4: "Head\nText bold", 5: "", 6: "", 7: "Kept <b>"}
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<p>Top</p><article class='post comments-open'><p>One</p><p>Two</p></article>", "One\nTwo"),
+    ("<html class=banner><body class='has-sidebar'><p>One</p><div class='sidebar left'>Links</div><p>Two</p></body>", "One\nTwo"),
+    ("<body class='sidebar'><div class='no-sidebar' title='class=ad'>One</div>", "One"),
+    ("<html><head><meta charset=utf-8><body><p>One <span class=ad>Buy</span> two</p><p>Three</p>", "One two\nThree"),
+])
+def test_containers_of_the_article_are_kept(source, text):
+    assert pages.main_text(pages.page_lines(source), None) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(1000):
