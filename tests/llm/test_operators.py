@@ -249,7 +249,26 @@ def test_main_text_of_pages(spark):
     ("<html><head><meta charset=utf-8><body><p>One <span class=ad>Buy</span> two</p><p>Three</p>", "One two\nThree"),
 ])
 def test_containers_of_the_article_are_kept(source, text):
-    assert pages.main_text(pages.page_lines(source), None) == text
+    assert pages.main_text(pages.page_lines(source)) == text
+
+
+def test_copies_next_door_do_not_delete_the_article(spark):
+    story = "".join(f"<p>Paragraph {n} of a story that two pages tell.</p>" for n in range(6))
+    page = "<body><div>Our shop</div><div class=ad>{}</div>{}<p>Call us</p>"
+    rows = [
+        (1, "http://a.example/1", page.format("Cars", story)), (2, "http://a.example/2", page.format("Boats", story)),
+        (3, "http://b.example/1", page.format("", "<p>Fly to Rome</p>" + story)), (4, "http://b.example/2", page.format("", "<p>Ski now</p>" + story)),
+        (5, "http://b.example/3", page.format("", "<p>Something else that is only told on this page.</p>")),
+        # Long replies of their own make two pages with one story differ; a third page shows what is template.
+        (6, "http://c.example/1", page.format("", story + f"<p>{'yes ' * 200}</p>")), (7, "http://c.example/2", page.format("", story + f"<p>{'no ' * 200}</p>")),
+        (8, "http://c.example/3", page.format("", f"<p>{'else ' * 50}</p>")),
+    ]
+    found = by_id(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)))
+    told = "\n".join(f"Paragraph {n} of a story that two pages tell." for n in range(6))
+    assert {k: v[1] for k, v in found.items()} == {
+        1: f"Our shop\n{told}\nCall us", 2: f"Our shop\n{told}\nCall us", 3: f"Fly to Rome\n{told}", 4: f"Ski now\n{told}",
+        5: "Something else that is only told on this page.", 6: f"{told}\n{('yes ' * 200).strip()}", 7: f"{told}\n{('no ' * 200).strip()}",
+        8: ("else " * 50).strip()}
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
