@@ -3,7 +3,8 @@
 On a bounded sample of the vectors the exact neighbour graph is built and cut into balanced parts, so
 that few neighbours are separated.  A small classifier learns a vector's part.  It then deals every row
 to its most probable part, and sends every query to the few parts that are most probable for it, where all
-candidates are compared exactly.  How many parts a query visits follows from the recall on the sample.
+candidates are compared exactly.  How many parts a query visits follows from the recall on the sample; where
+they hold too few rows, it visits more.
 
 Large parts are split into blocks, so no task compares more than ``block_rows`` candidates at once.
 """
@@ -162,12 +163,16 @@ def nearest_neighbours(
         weights, visits = None, 1
     shared = spark.sparkContext.broadcast(weights)
 
-    def routed(count):
+    def routed(count, held=None):
+        """Adds the ``count`` most probable parts, and further ones until they hold (``held``: rows by part) ``k`` other rows."""
+
         def blocks(batches):
             for batch in batches:
                 if shared.value is not None:
                     inputs = np.hstack([_unit(batch.column("vector")), np.ones((len(batch), 1))]) if len(batch) else np.zeros((0, len(shared.value)))
-                    to = np.argsort(-(inputs @ shared.value), axis=1, kind="stable")[:, :count]
+                    to = np.argsort(-(inputs @ shared.value), axis=1, kind="stable")
+                    short = 0 if held is None else (np.cumsum(held[to], axis=1) <= k).sum(axis=1)
+                    to = [row[:n] for row, n in zip(to, np.broadcast_to(np.maximum(count, short + 1), len(to)), strict=True)]
                 else:
                     to = np.zeros((len(batch), 1), np.int64)
                 yield batch.append_column("parts", pa.array(list(to), pa.list_(pa.int64())))
@@ -180,7 +185,8 @@ def nearest_neighbours(
     split = F.create_map(*[F.lit(x) for part, n in sizes.items() for x in (part, -(-n // block_rows))]) if sizes else None
     if split is None:
         return spark.createDataFrame([], f"query_id bigint, rank int, `{id_column}` bigint, score double")
-    asked = usable(slim(queries), "vector").mapInArrow(routed(visits), schema)
+    held = np.array([sizes.get(part, 0) for part in range(parts)])
+    asked = usable(slim(queries), "vector").mapInArrow(routed(visits, held), schema)
     asked = asked.select("id", "vector", F.explode("parts").alias("part"))
     asked = asked.select("id", "vector", "part", F.explode(F.sequence(F.lit(0), F.coalesce(split[F.col("part")], F.lit(1)) - 1)).alias("block"), F.lit(True).alias("asks"))
     dealt = stored.select("id", "vector", "part", F.pmod(F.xxhash64("id"), split[F.col("part")]).cast("int").alias("block"), F.lit(False).alias("asks"))

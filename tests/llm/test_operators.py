@@ -180,6 +180,13 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.where("false"), frame).count() == 0
 
 
+def test_queries_in_small_parts_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    frame = spark.createDataFrame([(k, rng.normal(size=8).tolist()) for k in range(90)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame, part_rows=3, recall=0.05).groupBy("query_id").count().collect()
+    assert len(found) == 90 and {row["count"] for row in found} == {5}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(3)
     sounds = {"aa": "ka to mi re".split(), "bb": "sch ung ein ber".split(), "cc": "eau oux é tre".split()}
