@@ -165,11 +165,28 @@ def _has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
+def _spans(label: np.ndarray, bounds: np.ndarray, known: np.ndarray, languages: list[str]) -> pa.Array:
+    """The runs of equally labelled words in each known text."""
+    owner = np.repeat(np.arange(known.size), np.diff(bounds))
+    first = np.ones(label.size, bool)
+    first[1:] = (label[1:] != label[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], label.size)[: starts.size]
+    kept = known[owner[starts]]
+    starts, ends = starts[kept], ends[kept]
+    text = owner[starts]
+    names = pa.array(np.array([*languages, UNKNOWN], object)[label[starts]], pa.string())
+    spans = pa.StructArray.from_arrays([pa.array(starts - bounds[text], pa.int64()), pa.array(ends - bounds[text], pa.int64()), names], ["start", "end", "lang"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(known.size + 1)), pa.int32()), spans)
+
+
 def label_languages(docs: DataFrame, field: Field, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """Per document: id, ``lang_pred``, ``score`` and ``shares`` (the share of words in each language).
+    """Per document: id, ``lang_pred``, ``score``, ``shares`` (the share of words in each language) and ``spans``.
 
     ``lang_pred`` is the language with the largest mean word probability, which is ``score``; ties go to
     the name that sorts first.  A text without letters (null or empty, too) is ``und`` with score 0.
+    ``spans`` are the runs of words whose most probable language is the same: the first word's number from 0,
+    the number after the last word's, and ``lang``.  They cover every word; a text that is ``und`` has none.
     """
     slim = docs.select(F.col(id_column), F.col(text))
     shared = docs.sparkSession.sparkContext.broadcast(field)
@@ -180,11 +197,13 @@ def label_languages(docs: DataFrame, field: Field, text: str = "text", id_column
             words = read_words(data, offsets)
             sizes = np.diff(words.bounds)
             mean = np.zeros((len(rows), len(field.languages)))
+            label = np.zeros(words.number.size, np.int64)
             full = np.flatnonzero(sizes)
             if full.size and field.languages:
                 starts, lengths = chains(words.bounds)
                 found, _ = forward_backward(emissions(words, field.weights)[words.number], field.moves, starts, lengths)
                 mean[full] = np.add.reduceat(found.astype(float), words.bounds[full], axis=0) / sizes[full, None]
+                label = found.argmax(axis=1)
             plain = np.concatenate([[0], np.cumsum((data | 32) - np.uint8(97) < 26)])
             known = plain[offsets[1:]] > plain[offsets[:-1]]
             texts = rows.column(1)
@@ -197,11 +216,12 @@ def label_languages(docs: DataFrame, field: Field, text: str = "text", id_column
             shares = pa.MapArray.from_arrays(
                 np.arange(len(rows) + 1, dtype=np.int32) * len(field.languages),
                 pa.array(field.languages * len(rows), pa.string()), pa.array(mean.reshape(-1)))
-            yield pa.record_batch([rows.column(0), pa.array(names, pa.string()), pa.array(score), shares],
-                                  [id_column, "lang_pred", "score", "shares"])
+            yield pa.record_batch([rows.column(0), pa.array(names, pa.string()), pa.array(score), shares, _spans(label, words.bounds, known, field.languages)],
+                                  [id_column, "lang_pred", "score", "shares", "spans"])
 
     id_type = slim.schema[0].dataType.simpleString()
-    return slim.mapInArrow(blocks, f"`{id_column}` {id_type}, lang_pred string, score double, shares map<string, double>")
+    return slim.mapInArrow(blocks, f"`{id_column}` {id_type}, lang_pred string, score double, shares map<string, double>, "
+                           "spans array<struct<start: bigint, end: bigint, lang: string>>")
 
 
 def held_out(id_column: str = "doc_id", folds: int = 5):

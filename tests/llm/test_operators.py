@@ -199,6 +199,10 @@ def test_languages_on_held_out_texts(spark):
     assert np.mean([found[k][0] == lang for k, _, lang in rows[200:]]) > 0.97
     assert [found[k][:2] for k in (900, 901, 902)] == [("und", 0.0)] * 3
     assert found[903][0] == "bb" and abs(found[903][2]["aa"] - 0.4) < 0.05
+    assert [found[k][3] for k in (900, 901, 902)] == [[]] * 3
+    labels = [span.lang for span in found[903][3] for _ in range(span.start, span.end)]
+    assert len(labels) == 500 and np.mean([a == b for a, b in zip(labels, ["aa"] * 200 + ["bb"] * 300, strict=True)]) > 0.97
+    assert all(a.end == b.start and a.lang != b.lang for a, b in itertools.pairwise(found[903][3]))
     nothing = language.train_field(frame.where("false"))
     assert {r.lang_pred for r in language.label_languages(frame, nothing).collect()} == {"und"}
 
