@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from fincairn.llm import bpe, contamination, language, lines, neardup, neighbours, pages, passages, quality
+from fincairn.llm import bpe, contamination, jobs, language, lines, neardup, neighbours, pages, passages, quality
 from fincairn.llm.rollup import TokenLedger
 from fincairn.llm.suffixes import suffix_array
 
@@ -239,6 +239,20 @@ def test_ledger_follows_inserts_revisions_and_deletes(spark, tmp_path):
     assert {tuple(r[:3]): list(r[3:]) for r in ledger.totals().collect()} == expected
 
 
+def test_token_totals_count_every_document_after_changes(spark, texts, tmp_path):
+    rows = [(k if k % 7 else None, t, "st"[k % 2], ["en", "de", None][k % 3]) for k, t in texts.items()]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = collections.defaultdict(lambda: [0, 0])
+    for row in bpe.encode_texts(frame, bpe.tokenizer_file(), carry=("source", "lang")).collect():
+        expected[row.source, row.lang][0] += 1
+        expected[row.source, row.lang][1] += len(row.ids) // 4
+    assert {(r[0], r[1]): list(r[3:]) for r in jobs.token_totals(spark, str(tmp_path)).collect()} == expected
+    counts = frame.selectExpr("string(doc_id) doc_id", "'v' version", "source", "lang", "1L n_tokens")
+    batches = jobs.count_changes(counts.where("doc_id is not null"))
+    assert len(batches) > len({name for name, _ in batches}) and any(x.where("n_tokens is null").count() for _, x in batches)
+
+
 def test_main_text_of_pages(spark):
     frame = "<html><head><title>t</title></head><body><div>Our shop</div>{}<p>Call us</p></body></html>"
     rows = [
