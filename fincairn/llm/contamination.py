@@ -137,8 +137,12 @@ def contamination_report(
     ``window`` consecutive words of an item; a shorter item that has words is one window.  Null and empty
     texts have no words; items without an id count as hits but are not listed.
     """
-    slim = docs.select(F.col(id_column), F.col(text))
-    schema = f"hits array<struct<start: bigint, end: bigint>>, items array<string>, n_words bigint"
+    parts = list(_parts(benchmark, item_id, item_text, window, part_bytes))
+    slim = docs.select(F.col(id_column), F.col(text), F.monotonically_increasing_id().alias("__row"))
+    if len(parts) > 1:
+        # Stored, so that every part sees the same number on a row; ids can repeat or be null.
+        slim = slim.checkpoint()
+    schema = f"row bigint, hits array<struct<start: bigint, end: bigint>>, items array<string>, n_words bigint"
     id_type = slim.schema[0].dataType.simpleString()
 
     def report(part):
@@ -153,19 +157,20 @@ def contamination_report(
                 for row, number in zip(held.tolist(), numbers.tolist(), strict=True):
                     items[row].update(ids[item] for item in suffixes.items[number] if ids[item] is not None)
                 yield pa.record_batch([
-                    rows.column(0), pa.array(hits, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
+                    rows.column(0), rows.column(2), pa.array(hits, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
                     pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(np.diff(bounds), pa.int64()),
-                ], ["id", "hits", "items", "n_words"])
+                ], ["id", "row", "hits", "items", "n_words"])
 
         return slim.mapInArrow(blocks, f"id {id_type}, {schema}")
 
-    reports = [report(part) for part in _parts(benchmark, item_id, item_text, window, part_bytes)]
+    reports = [report(part) for part in parts]
     found = reports[0]
     if len(reports) > 1:
         # Each part saw every document; a word hit by two parts counts once.
         for more in reports[1:]:
             found = found.unionByName(more)
-        found = found.groupBy("id").agg(
+        found = found.groupBy("row").agg(
+            F.first("id").alias("id"),
             F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
             F.first("n_words").alias("n_words"),

@@ -99,6 +99,16 @@ def test_benchmark_windows(spark, docs, texts, empty):
     assert contamination.remove_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_benchmark_parts_keep_rows_with_repeated_or_null_ids(spark, texts):
+    rows = [(k % 3 or None, t) for k, t in texts.items()]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(k, texts[k]) for k in (3, 5, 8, 9)], "item_id long, text string")
+    whole, parts = (
+        sorted(map(repr, contamination.contamination_report(frame, benchmark, part_bytes=size).select("doc_id", "n_words", "n_hit", "items").collect()))
+        for size in (1 << 20, 200))
+    assert len(whole) == len(rows) and parts == whole
+
+
 def test_similarity_classes(docs, texts, empty):
     sets = {k: {tuple(w[a : a + 5]) for a in range(max(len(w) - 4, 1))} if (w := words(t)) else set() for k, t in texts.items()}
     links, head = collections.Counter(), {k: k for k in texts}
