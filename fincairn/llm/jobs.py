@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fincairn.llm import bpe, contamination, language, lines, neardup, neighbours, pages, passages, quality
+from fincairn.llm import alignment, bpe, contamination, language, lines, neardup, neighbours, pages, passages, quality
 from fincairn.llm.rollup import TokenLedger
 from fincairn.session import fresh_path, shared_dir
 
@@ -96,3 +96,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_hit").cast("long"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "hits")
+
+
+def matched_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None, model: str | None = None) -> DataFrame:
+    """How the tokens of every document under two tokenizers match, and how usual the matches are."""
+    found = alignment.align_texts(
+        _read(spark, folder, "documents"), vocabulary or bpe.tokenizer_file(), model or bpe.tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
