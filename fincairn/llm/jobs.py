@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fincairn.llm import alignment, bpe, contamination, language, lines, neardup, neighbours, pages, passages, quality
+from fincairn.llm import alignment, bpe, contamination, language, lines, mixing, neardup, neighbours, pages, passages, quality
 from fincairn.llm.rollup import TokenLedger
 from fincairn.session import fresh_path, shared_dir
 
@@ -103,3 +103,8 @@ def matched_tokens(spark: SparkSession, folder: str, vocabulary: str | None = No
     found = alignment.align_texts(
         _read(spark, folder, "documents"), vocabulary or bpe.tokenizer_file(), model or bpe.tokenizer_file("piece_bpe_32k.model"), digest=True)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture with weights by source takes of every document."""
+    return mixing.mixture_report(_read(spark, folder, "documents"))
