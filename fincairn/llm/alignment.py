@@ -11,6 +11,8 @@ tasks while it is small, and joined with the links otherwise.
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fincairn.llm.automaton import TokenAutomaton
-from fincairn.llm.bpe import TextEncoder
+from fincairn.llm.bpe import SPACE, TextEncoder
 from fincairn.llm.packed import concatenated_ranges
 from fincairn.session import fresh_path
 
+#: A piece begins with a space that follows a word, and reaches to the next such space; one at the very end is part of it.
+PIECE = re.compile(rf" [{SPACE}]*[^{SPACE}]*(?:[{SPACE.replace(' ', '')}][{SPACE}]*[^{SPACE}]*)*(?: \Z)?")
+CACHED_PIECES = 200_000
 BLOCK_TEXTS, BLOCK_CHARS = 500, 4_000_000
 PENDING_PAIRS = 2_000_000
 #: A table of pair counts of up to this many rows (17 bytes each) is sent to every task.
@@ -43,18 +48,34 @@ class TokenAligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.b_sizes = np.array([len(data) for data in self.b_bytes])
+        # No token of B goes on behind a word, if its vocabulary has a space in front only.
+        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
+        self.known: dict[str, bytes | None] = {}
         self.a_names = np.array([[f"{i}{mark}" for mark in ",|"] for i in range(len(self.a_sizes))], object)
         self.b_names = np.array([[f"{i}{mark}" for mark in ",;\n"] for i in range(len(pieces))], object)
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of both sides for each text; none where the text is null, empty or changed by a tokenizer."""
         a = [np.frombuffer(ids, "<u4") for ids in self.a.encode([f" {text}" if text else "" for text in texts])]
-        b = self.b.encode([text or "" for text in texts], num_threads=1)
-        for n, text in enumerate(texts):
-            same = text and b"".join(map(self.b_bytes.__getitem__, b[n])) == b" " + text.encode()
-            a[n], b[n] = (a[n], np.array(b[n])) if same else (a[n][:0], np.zeros(0, np.int64))
+        cut = [(PIECE.findall(f" {text}") if self.by_word else [f" {text}"]) if text else [] for text in texts]
+        wanted = {piece for pieces in cut for piece in pieces}
+        if len(self.known) + len(wanted) > CACHED_PIECES:
+            self.known.clear()
+        self._learn([piece for piece in wanted if piece not in self.known])
+        b = []
+        for n, pieces in enumerate(cut):
+            ids = list(map(self.known.__getitem__, pieces))
+            if None in ids:
+                a[n], ids = a[n][:0], []
+            b.append(np.frombuffer(b"".join(ids), np.int32))
         return a, b
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids that side B gives each piece, or None if they do not spell it."""
+        for piece, ids in zip(pieces, self.b.encode([piece[1:] for piece in pieces], num_threads=1), strict=True):
+            same = b"".join(map(self.b_bytes.__getitem__, ids)) == piece.encode()
+            self.known[piece] = array("i", ids).tobytes() if same else None
+
     def pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One number for each pair of ids."""
         return a.astype(np.int64) * len(self.b_sizes) + b
