@@ -34,6 +34,16 @@ def normalize_names(names: Iterable[str]) -> dict[str, str]:
     return mapping
 
 
+def stored_names(names: Iterable[str]) -> list[str]:
+    """Column names that stay apart in storage that ignores case: a repeated one gets a number, as in ``name~2``."""
+    seen: dict[str, int] = {}
+    found = []
+    for name in names:
+        times = seen[name.lower()] = seen.get(name.lower(), 0) + 1
+        found.append(name if times == 1 else f"{name}~{times}")
+    return found
+
+
 def columns_by_parts(names: Iterable[str], included: Iterable[str], excluded: Iterable[str] = ()) -> list[str]:
     """The names that contain every included part and no excluded one, as plain text, in their order."""
     included, excluded = list(included), list(excluded)

@@ -22,7 +22,7 @@ fill values) is small, explicit metadata held in :class:`Vocabulary` and
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -433,13 +433,18 @@ class FeatureModel:
 
     application: ApplicationEncoding
     vocabulary: Vocabulary
+    #: The names of the table's columns in order, of which the first ``own`` come from the application itself.
+    columns: list[str] = field(default_factory=list)
+    own: int = 0
 
     def to_json(self) -> dict:
-        return {"application": self.application.to_json(), "vocabulary": self.vocabulary.to_json()}
+        return {"application": self.application.to_json(), "vocabulary": self.vocabulary.to_json(),
+                "columns": self.columns, "own": self.own}
 
     @classmethod
     def from_json(cls, data: Mapping) -> FeatureModel:
-        return cls(ApplicationEncoding.from_json(data["application"]), Vocabulary.from_json(data["vocabulary"]))
+        return cls(ApplicationEncoding.from_json(data["application"]), Vocabulary.from_json(data["vocabulary"]),
+                   list(data["columns"]), data["own"])
 
 
 def child_blocks(tables: Mapping[str, DataFrame], vocab: Vocabulary) -> list[DataFrame]:
@@ -474,7 +479,31 @@ def applicant_feature_table(tables: Mapping[str, DataFrame],
         model = FeatureModel(enc, vocab)
     else:
         app, _ = application_block(tables["application_train"], tables["application_test"], model.application)
-    return attach_blocks(app, child_blocks(tables, model.vocabulary)), model
+    wide = attach_blocks(app, child_blocks(tables, model.vocabulary))
+    return wide, replace(model, columns=wide.columns, own=len(app.columns))
+
+
+def child_rows_of(keys: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with only those child rows that belong to the applicants in ``keys``."""
+    scoped = {name: (df.join(keys, KEY, "left_semi") if KEY in df.columns else df) for name, df in tables.items()}
+    credits = scoped["bureau"].select("SK_ID_BUREAU")
+    scoped["bureau_balance"] = tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi")
+    return scoped
+
+
+def level_siblings(vocab: Vocabulary) -> dict[str, str]:
+    """For each child feature that stands for a category level: the feature of the same category's missing values.
+
+    An applicant none of whose rows has a level has 0 there, or nothing if it has no such rows at all.  The
+    sibling is null in just these cases, whatever the applicant's levels are.
+    """
+    families = [(A.share_names(c, vocab.get("bureau", c), "BURO_")) for t, c in vocab.levels if t == "bureau"]
+    families += [A.share_names(c, vocab.get("previous_application", c), "PREV_") for t, c in vocab.levels if t == "previous_application"]
+    families.append(A.share_names("NAME_CONTRACT_STATUS", vocab.get("pos_cash_balance", "NAME_CONTRACT_STATUS"), "POS_"))
+    families.append([f"BURO_{name}_MEAN" for name in A.share_names("STATUS", vocab.get("bureau_balance", "STATUS"))])
+    statuses = [*vocab.get("credit_card_balance", "NAME_CONTRACT_STATUS"), None]
+    families += [[f"CC_{A.level_name('NAME_CONTRACT_STATUS', level)}_{stat}" for level in statuses] for stat in CREDIT_CARD_STATS]
+    return {name: family[-1] for family in families for name in family}
 
 
 def features_for_applicants(applicants: DataFrame, tables: Mapping[str, DataFrame], model: FeatureModel) -> DataFrame:
@@ -485,10 +514,5 @@ def features_for_applicants(applicants: DataFrame, tables: Mapping[str, DataFram
     """
     clean = clean_applications(applicants)
     base = transform_applications(clean, model.application)
-    keys = clean.select(KEY)
-    scoped = {
-        name: (df.join(keys, KEY, "left_semi") if KEY in df.columns else df) for name, df in tables.items()
-    }
-    bureau_ids = scoped["bureau"].select("SK_ID_BUREAU")
-    scoped["bureau_balance"] = tables["bureau_balance"].join(bureau_ids, "SK_ID_BUREAU", "left_semi")
+    scoped = child_rows_of(clean.select(KEY), tables)
     return attach_blocks(base, child_blocks(scoped, model.vocabulary))

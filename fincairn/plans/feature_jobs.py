@@ -9,6 +9,7 @@ writes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,16 @@ from fincairn.functions.timecalc import add_months, ts_literal, utc
 from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number, head_rows, unique_row_id, zip_with_index
 from fincairn.operators.reshape import to_long, to_long_typed
-from fincairn.plans import credit
-from fincairn.session import fresh_path, input_tag, run_path
+from fincairn.plans import credit, feature_build
+from fincairn.plans.feature_build import FeatureBuild
+from fincairn.session import fresh_path, input_tag, run_path, work_path
 from fincairn.sources import schemas
-from fincairn.sources.files import read_raw, read_raw_tables, write_json, write_parquet
+from fincairn.sources.files import read_json, read_raw, read_raw_tables, write_json
 
 KEY = credit.KEY
 
 # Feature tables already written by this application, keyed by input folder and cap.
-_WRITTEN: dict[tuple, tuple[str, credit.FeatureModel]] = {}
+_WRITTEN: dict[tuple, FeatureBuild] = {}
 
 
 def _tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
@@ -127,24 +129,29 @@ def capped_tables(tables: dict[str, DataFrame], n: int) -> dict[str, DataFrame]:
     }
 
 
-def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        cap: int | None = None) -> tuple[str, credit.FeatureModel]:
+def build_feature_table(spark: SparkSession, folder: str, cap: int | None = None) -> FeatureBuild:
     """Build the wide applicant feature table from a folder of raw tables and write it.
 
-    The table goes to ``out_dir`` (default: a new folder, so that frames over an
-    earlier build stay readable) as Parquet with no index column; the fitted
-    feature model is written beside it as JSON.  With
-    ``cap`` every raw table is first cut to its first ``cap`` rows.
-    Returns the folder and the fitted model.
+    Every build has a folder of its own, so that frames over an earlier one stay readable.  The one that replaces
+    the others for this input is named in ``newest`` beside them; ``newest_build`` opens it in a later job.
+    With ``cap`` every raw table is first cut to its first ``cap`` rows.
     """
     tables = _tables(spark, folder, schemas.CREDIT_TABLES)
     if cap is not None:
         tables = capped_tables(tables, cap)
-    wide, model = credit.applicant_feature_table(tables)
-    out_dir = out_dir or fresh_path(spark, "applicant_features_debug" if cap is not None else "applicant_features")
-    write_parquet(wide, f"{out_dir}/table")
-    write_json(spark, model.to_json(), f"{out_dir}/model")
-    return out_dir, model
+    builds = _builds(spark, folder, cap)
+    done = feature_build.build(spark, tables, f"{builds}/{uuid.uuid4().hex[:12]}")
+    write_json(spark, {"path": done.path}, f"{builds}/newest")
+    return done
+
+
+def _builds(spark: SparkSession, folder: str, cap: int | None) -> str:
+    return work_path(spark, "applicant_features" if cap is None else "applicant_features_debug", input_tag(folder))
+
+
+def newest_build(spark: SparkSession, folder: str, cap: int | None = None) -> FeatureBuild:
+    """The last feature table that any job wrote for this input."""
+    return feature_build.load_build(spark, read_json(spark, f"{_builds(spark, folder, cap)}/newest")["path"])
 
 
 def _memo(spark: SparkSession, folder: str, cap: int | None = None) -> tuple:
@@ -156,22 +163,33 @@ def feature_table(spark: SparkSession, folder: str, cap: int | None = None) -> t
     memo = _memo(spark, folder, cap)
     if memo not in _WRITTEN:
         _WRITTEN[memo] = build_feature_table(spark, folder, cap=cap)
-    out_dir, model = _WRITTEN[memo]
-    return spark.read.parquet(f"{out_dir}/table"), model
+    return _WRITTEN[memo].table(spark), _WRITTEN[memo].model
+
+
+def _rebuilt_long(spark: SparkSession, folder: str, cap: int | None = None) -> DataFrame:
+    done = _WRITTEN[_memo(spark, folder, cap)] = build_feature_table(spark, folder, cap)
+    return to_long(done.named(spark), [KEY])
 
 
 def applicant_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the whole applicant feature table; return it in long form."""
-    _WRITTEN[_memo(spark, folder)] = build_feature_table(spark, folder)
-    wide, _ = feature_table(spark, folder)
-    return to_long(wide, [KEY])
+    return _rebuilt_long(spark, folder)
 
 
 def applicant_feature_table_debug(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
     """The feature table on the first ``n`` rows of every raw table, written to a debug folder."""
-    _WRITTEN[_memo(spark, folder, n)] = build_feature_table(spark, folder, cap=n)
-    wide, _ = feature_table(spark, folder, cap=n)
-    return to_long(wide, [KEY])
+    return _rebuilt_long(spark, folder, n)
+
+
+def renewed_feature_table(spark: SparkSession, last: FeatureBuild, folder: str) -> DataFrame:
+    """Bring an earlier build up to date with the raw tables of ``folder``; the table in long form.
+
+    ``rebuilt`` marks the applicants whose child rows have changed since.
+    """
+    done = feature_build.renew(spark, last, _tables(spark, folder, schemas.CREDIT_TABLES), fresh_path(spark, "renewed_features"))
+    rebuilt = done.rebuilt(spark).withColumn("rebuilt", F.lit(True))
+    marked = done.named(spark).select(KEY).join(rebuilt, KEY, "left").select(KEY, F.coalesce("rebuilt", F.lit(False)).alias("rebuilt"))
+    return to_long(done.named(spark), [KEY]).join(marked, KEY)
 
 
 def two_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,8 +275,8 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_names_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store names of every feature-table column; fails on colliding names."""
-    wide, _ = feature_table(spark, folder)
-    mapping = normalize_names(wide.columns)
+    _, model = feature_table(spark, folder)
+    mapping = normalize_names(model.columns)
     return spark.createDataFrame(list(mapping.items()), "raw_name string, normalized_name string")
 
 

@@ -194,7 +194,7 @@ def train_gbt(spark: SparkSession, folder: str, max_rounds: int = 5000, patience
     prep = Preparation.fit(train, feats)
     result = C.fit_gbt_early_stopping(train, holdout, prep, LABEL, max_rounds=max_rounds, patience=patience,
                                       seed=123, maxDepth=3)
-    save_model(result.model, model_dir(spark, "gbt", folder), {"rounds": result.rounds})
+    save_model(spark, result.model, model_dir(spark, "gbt", folder), {"rounds": result.rounds})
     auc = _holdout_auc(result.model, holdout)
     schema = StructType([StructField("rounds", IntegerType()), StructField("validation_auc", DoubleType())])
     return spark.createDataFrame([(int(result.rounds), auc)], schema)
