@@ -3,9 +3,8 @@
 * The feed-forward network is MLlib's multilayer perceptron with hidden
   layers 400, 160, 64, 26, 12 and a two-class output, fitted by distributed
   L-BFGS (two passes by default).
-* Boosted trees use MLlib's GBT with logistic loss; early stopping with a
-  patience is done by reading the holdout loss of every prefix of the
-  ensemble (``evaluateEachIteration``) and refitting to the best round.
+* Boosted trees with a fixed number of rounds use MLlib's GBT with logistic
+  loss; those that stop early are in ``boosting``.
 * ``dense_net_score`` scores with supplied weights of the declared dense
   architecture (PReLU, batch normalisation, sigmoid output), as an
   Arrow-batched pandas function over broadcast weights.
@@ -63,57 +62,6 @@ def fit_gbt(train: DataFrame, prep: Preparation, label: str, rounds: int, **para
     return PipelineModel(stages=[*pipe.stages, model])
 
 
-@dataclass
-class GbtResult:
-    model: PipelineModel
-    rounds: int
-    holdout_losses: list[float]
-
-
-def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The best round (from 1) when training stops after ``patience`` rounds without a better loss, and whether it stops."""
-    best = 0
-    for n, loss in enumerate(losses):
-        if n - best > patience:
-            return best + 1, True
-        if loss < losses[best]:
-            best = n
-    return best + 1, len(losses) - 1 - best >= patience
-
-
-def fit_gbt_early_stopping(train: DataFrame, holdout: DataFrame, prep: Preparation, label: str,
-                           max_rounds: int = 5000, patience: int = 50, seed: int = 123,
-                           first_budget: int = 100, **params) -> GbtResult:
-    """Boosting with logistic loss, stopped once ``patience`` rounds bring no better holdout loss.
-
-    The ensemble is grown in doubling budgets; after each fit the holdout
-    loss of every prefix is read in one pass, and the rounds are walked in
-    order as if the ensemble had grown one by one.  The returned model keeps exactly the best round count.
-    """
-    pipe = prep.model()
-    tr = pipe.transform(train).withColumn(LABEL, F.col(label).cast("double")).select(FEATURES, LABEL).cache()
-    ho = pipe.transform(holdout).withColumn(LABEL, F.col(label).cast("double")).select(FEATURES, LABEL).cache()
-
-    def fit(rounds: int):
-        gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, seed=seed,
-                            lossType="logistic", **params)
-        return gbt.fit(tr)
-
-    budget = min(first_budget, max_rounds)
-    while True:
-        model = fit(budget)
-        losses = list(model.evaluateEachIteration(ho))
-        best, stopped = stopping_round(losses, patience)
-        if stopped or budget >= max_rounds:
-            break
-        budget = min(max_rounds, budget * 2)
-    if best != len(losses):
-        model = fit(best)
-    tr.unpersist()
-    ho.unpersist()
-    return GbtResult(PipelineModel(stages=[*pipe.stages, model]), best, losses)
-
-
 # --------------------------------------------------------------------------------------------
 # Scoring with supplied weights of the declared dense architecture
 # --------------------------------------------------------------------------------------------

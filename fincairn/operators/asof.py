@@ -36,6 +36,8 @@ from fincairn.functions.names import quote
 from fincairn.functions.timecalc import ts_literal, utc
 
 DEFAULT_BUCKET = timedelta(days=1)
+#: Stands for a missing creation time, in microseconds.
+NO_TIME = -(2**63)
 
 
 def _micros(td: timedelta) -> int:
@@ -48,7 +50,7 @@ def _newest_at(features: DataFrame, as_of: datetime | str, ttl: timedelta | None
     if ttl is not None:
         valid &= F.col("__ts") >= ts_literal(utc(as_of) - ttl)
     newest = features.where(valid).groupBy("__k").agg(F.max(F.struct("__ts", "__cr", "__f")).alias("__m"))
-    return newest.select("__k", F.col("__m.__ts").alias("__ts"), F.col("__m.__f").alias("__f"))
+    return newest.select("__k", F.col("__m.__ts").alias("__ts"), F.col("__m.__cr").alias("__cr"), F.col("__m.__f").alias("__f"))
 
 
 def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None, bucket: timedelta) -> DataFrame:
@@ -72,7 +74,7 @@ def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None,
     if ttl is not None:
         seen = seen.where(F.unix_micros("__ts") >= F.unix_micros("__at") - F.lit(_micros(ttl)))
     found = features.join(seen, ["__k", "__ts", "__cr"])
-    return found.groupBy("__k", "__ts", "__cr", "__at").agg(F.max("__f").alias("__f")).drop("__cr")
+    return found.groupBy("__k", "__ts", "__cr", "__at").agg(F.max("__f").alias("__f"))
 
 
 def _key(names: str | Sequence[str]) -> tuple[Column, Column]:
@@ -95,18 +97,19 @@ def point_in_time_join(
     feature_key: str | Sequence[str] | None = None,
     matched_time: str | None = None,
     as_of: datetime | str | None = None,
+    matched_created: str | None = None,
 ) -> DataFrame:
     """Entity rows with the point-in-time feature values; see the module text for the rules.
 
     A key of several columns matches where all of them are equal.
     Give ``as_of`` when every entity row has that one time; ``entity_time`` is then only passed through.
     Output columns: the entity columns in their order, then ``feature_cols``,
-    then (if ``matched_time`` is given) the event time of the matched feature row.
+    then the matched row's event time and creation time, under the names given for them.
     """
     fkey, fknown = _key(feature_key or key)
     ekey, eknown = _key(key)
     # A missing creation time sorts lowest and still joins by equality.
-    age = F.coalesce(F.unix_micros(quote(created)), F.lit(-(2**63))) if created else F.lit(0)
+    age = F.coalesce(F.unix_micros(quote(created)), F.lit(NO_TIME)) if created else F.lit(0)
     feats = features.where(fknown & F.col(quote(feature_time)).isNotNull()).select(
         fkey.alias("__k"), F.col(quote(feature_time)).alias("__ts"), age.cast("long").alias("__cr"),
         F.struct(*[F.col(quote(c)) for c in feature_cols]).alias("__f"),
@@ -125,11 +128,12 @@ def point_in_time_join(
         matched = asked.join(_newest_before(pairs, feats, ttl, bucket), ["__k", "__at"], "left")
 
     # Rows without a key or time match nothing; kept out of the join, they do not gather in one task.
-    out = matched.select("__e", "__f", "__ts").unionByName(rows.where("not __usable").select("__e"), allowMissingColumns=True)
+    out = matched.select("__e", "__f", "__ts", "__cr").unionByName(rows.where("not __usable").select("__e"), allowMissingColumns=True)
     return out.select(
         *[F.col("__e").getField(c).alias(c) for c in ent_cols],
         *[F.col("__f").getField(c).alias(c) for c in feature_cols],
         *([F.col("__ts").alias(matched_time)] if matched_time else []),
+        *([F.when(F.col("__cr") > NO_TIME, F.timestamp_micros("__cr")).alias(matched_created)] if matched_created else []),
     )
 
 

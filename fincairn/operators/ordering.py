@@ -72,6 +72,15 @@ def consecutive_row_number(
     return out.withColumn(name, F.col(name).cast("long"))
 
 
+def number_by_key(df: DataFrame, key: str, name: str = "row_number") -> DataFrame:
+    """As ``consecutive_row_number`` by one column; where no key is missing or repeated, only the keys are sorted."""
+    keys = df.select(quote(key))
+    rows, known, distinct = keys.agg(F.count(F.lit(1)), F.count(quote(key)), F.count_distinct(quote(key))).first()
+    if len(df.columns) == 1 or not rows == known == distinct:
+        return consecutive_row_number(df, [key], name)
+    return df.join(consecutive_row_number(keys, [key], name), key).select(*[quote(c) for c in df.columns], quote(name))
+
+
 def zip_with_index(df: DataFrame, order_by: Sequence[str], name: str = "idx") -> DataFrame:
     """Gap-free 0-based index in ascending ``order_by``."""
     return consecutive_row_number(df, order_by, name=name, start=0)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from fincairn.modeling import boosting
 from fincairn.modeling import classifiers as C
 from fincairn.modeling.metrics import log_loss, roc_auc
 from fincairn.modeling.preparation import FEATURES, Preparation
@@ -183,21 +184,20 @@ def _holdout_split(spark: SparkSession, folder: str):
     return train, holdout, feature_columns(wide, (KEY, LABEL))
 
 
-def _holdout_auc(model: PipelineModel, holdout: DataFrame) -> float | None:
-    scored = C.score(model, holdout, KEY, "__p").join(holdout.select(KEY, LABEL), KEY)
-    return roc_auc(scored, "__p", LABEL).first()["auc"]
+def _auc(scored: DataFrame, rows: DataFrame) -> float | None:
+    return roc_auc(scored.join(rows.select(KEY, LABEL), KEY), "__p", LABEL).first()["auc"]
 
 
 def train_gbt(spark: SparkSession, folder: str, max_rounds: int = 5000, patience: int = 50) -> DataFrame:
     """Boosted trees with early stopping on the seeded 25% holdout; rounds kept and holdout AUC."""
     train, holdout, feats = _holdout_split(spark, folder)
-    prep = Preparation.fit(train, feats)
-    result = C.fit_gbt_early_stopping(train, holdout, prep, LABEL, max_rounds=max_rounds, patience=patience,
-                                      seed=123, maxDepth=3)
-    save_model(spark, result.model, model_dir(spark, "gbt", folder), {"rounds": result.rounds})
-    auc = _holdout_auc(result.model, holdout)
+    model, losses = boosting.fit(train, holdout, LABEL, KEY, feats, max_rounds=max_rounds, patience=patience)
+    path = model_dir(spark, "gbt", folder)
+    model.save(spark, path)
+    write_json(spark, {"rounds": len(model.trees), "holdout_losses": losses}, path + ".metrics")
+    auc = _auc(model.score(holdout, KEY, "__p"), holdout)
     schema = StructType([StructField("rounds", IntegerType()), StructField("validation_auc", DoubleType())])
-    return spark.createDataFrame([(int(result.rounds), auc)], schema)
+    return spark.createDataFrame([(len(model.trees), auc)], schema)
 
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,35 +268,30 @@ def draw_search_space(trials: int, seed: int = 123) -> list[dict]:
     return out
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 8, seed: int = 123,
-                          max_rounds: int = 5000, patience: int = 50, first_budget: int = 100) -> DataFrame:
-    """Fit and evaluate one boosted-tree model per sampled parameter set; one row per trial.
+def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 8, seed: int = 123, max_rounds: int = 5000,
+                          patience: int = 50, fit_rows: int = 1000) -> DataFrame:
+    """Fit and evaluate one boosted-tree ensemble per sampled parameter set; one row per trial.
 
-    Mapping to MLlib: learning rate to ``stepSize``, depth (capped at 30) to
-    ``maxDepth``, child weight to ``minInstancesPerNode``, subsample to
-    ``subsamplingRate``, column share to ``featureSubsetStrategy`` and gamma to
-    ``minInfoGain``; alpha and lambda have no MLlib counterpart and are reported only.
+    The rows are prepared and binned once, and every trial is one task's work.  A trial is fitted on at most
+    ``fit_rows`` labelled applicants and stops by the loss of at most as many of the holdout, drawn by a hash of their keys.
+    Its AUC is that of the whole holdout.
     """
-    import time
-
     train, holdout, feats = _holdout_split(spark, folder)
     prep = Preparation.fit(train, feats)
+    some, others = (rows.orderBy(F.xxhash64(KEY)).limit(fit_rows) for rows in (train, holdout))
+    borders = boosting.bin_borders(prep.model().transform(some))
+    drawn = draw_search_space(trials, seed)
+    fitted = boosting.fit_trials(boosting.training_matrix(some, others, prep, borders, LABEL, KEY), [
+        boosting.Growth(**{("lambda_" if k == "lambda" else k): v for k, v in p.items() if k != "trial"}, seed=seed) for p in drawn], max_rounds, patience)
+    models = [boosting.BoostedTrees(prep, borders, trees) for trees, _ in fitted]
+    scored = boosting.score_all(models, holdout, KEY).checkpoint()
+    columns = ["trial", "learning_rate", "max_depth", "min_child_weight", "subsample", "colsample_bytree", "gamma", "alpha", "lambda"]
     rows = []
-    for p in draw_search_space(trials, seed):
-        t0 = time.perf_counter()
-        result = C.fit_gbt_early_stopping(
-            train, holdout, prep, LABEL, max_rounds=max_rounds, patience=patience, seed=seed,
-            first_budget=first_budget,
-            stepSize=min(p["learning_rate"], 1.0), maxDepth=p["max_depth"],
-            minInstancesPerNode=max(1, int(round(p["min_child_weight"]))), subsamplingRate=p["subsample"],
-            featureSubsetStrategy=repr(round(p["colsample_bytree"], 6)), minInfoGain=p["gamma"],
-        )
-        auc = _holdout_auc(result.model, holdout)
-        rows.append((p["trial"], p["learning_rate"], p["max_depth"], p["min_child_weight"], p["subsample"],
-                     p["colsample_bytree"], p["gamma"], p["alpha"], p["lambda"], auc, time.perf_counter() - t0))
-    schema = ("trial int, learning_rate double, max_depth int, min_child_weight double, subsample double, "
-              "colsample_bytree double, gamma double, alpha double, lambda double, auc double, seconds double")
-    return spark.createDataFrame(rows, schema)
+    for n, (p, (_, seconds)) in enumerate(zip(drawn, fitted, strict=True)):
+        auc = _auc(scored.select(KEY, F.col("probabilities")[n].alias("__p")), holdout)
+        rows.append((*(p[c] for c in columns), auc, seconds))
+    return spark.createDataFrame(rows, "trial int, learning_rate double, max_depth int, min_child_weight double, subsample double, "
+                                       "colsample_bytree double, gamma double, alpha double, `lambda` double, auc double, seconds double")
 
 
 def dense_net_score(spark: SparkSession, folder: str, weights: C.DenseNetWeights) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from fincairn.functions.names import normalize_names, quote
 from fincairn.functions.timecalc import micros, offset_time, ts_literal, utc
 from fincairn.operators.asof import latest_per_key, point_in_time_join
-from fincairn.operators.ordering import consecutive_row_number
+from fincairn.operators.ordering import number_by_key
 from fincairn.sources.files import save_table
 
 log = logging.getLogger(__name__)
@@ -100,14 +100,15 @@ def view_features(view: FeatureView, refs: Sequence[str] | None) -> list[str]:
 def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views: Sequence[FeatureView],
                         refs: Sequence[str] | None = None, matched_time: str | None = None,
                         entity_time: str = EVENT_TIME, as_of: datetime | str | None = None,
-                        full_names: bool = False) -> DataFrame:
+                        full_names: bool = False, matched_created: str | None = None) -> DataFrame:
     """Point-in-time features of several views for entity rows (a DataFrame or a SQL query).
 
     Each view is joined in turn with the as-of join; the entity columns
     (labels, for instance) pass through unchanged.  ``as_of`` is the time that
     all entity rows share, if they do, which makes the join much cheaper.  With ``full_names`` a feature
     is called ``view__feature``, for views that use the same names.  Entity rows without a view's key
-    columns are refused.  The result stays lazy and distributed.
+    columns are refused.  ``matched_time`` and ``matched_created`` name columns for the times of the stored row
+    whose values were taken; with several views, use one view at a time for these.  The result stays lazy and distributed.
     """
     out = spark.sql(entity_rows) if isinstance(entity_rows, str) else entity_rows
     for view in views:
@@ -127,7 +128,7 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
         out = point_in_time_join(
             out, src, key=keys, entity_time=entity_time, feature_time=view.source.timestamp_field,
             feature_cols=list(names.values()), created=view.source.created_timestamp_column, ttl=view.ttl,
-            matched_time=matched_time, as_of=as_of,
+            matched_time=matched_time, as_of=as_of, matched_created=matched_created,
         )
     return out
 
@@ -149,7 +150,7 @@ def stamp_split(df: DataFrame, split: str, now: datetime | str, key: str = STORE
     if split not in SPLIT_OFFSETS:
         raise ValueError(f"unknown split {split!r}; expected one of {sorted(SPLIT_OFFSETS)}")
     months, step = SPLIT_OFFSETS[split]
-    numbered = consecutive_row_number(df, [key], name="__n")
+    numbered = number_by_key(df, key, "__n")
     return numbered.withColumns({
         "split": F.lit(split),
         CREATED: ts_literal(now),

@@ -7,6 +7,7 @@ so that separate jobs agree on every synthetic event time.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from fincairn.functions.timecalc import add_months, utc
 from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
+from fincairn.plans.audit import audit_retrieval
 from fincairn.plans.feature_jobs import feature_table
 from fincairn.sources.files import read_raw, save_table, table_properties
 
@@ -53,22 +55,25 @@ def applicant_service(spark: SparkSession, table: str = STORE_TABLE) -> ST.Featu
 
 
 def retrieve_training_rows(spark: SparkSession, folder: str, cutoff: str | None = None, as_of: str | None = None,
-                           now: str = NOW) -> DataFrame:
-    """Every field of the applicant service for stored rows older than ``cutoff``, as of ``as_of`` (default: ``now``)."""
+                           now: str = NOW, **matched: str) -> DataFrame:
+    """Every field of the applicant service for stored rows older than ``cutoff``, as of ``as_of`` (default: ``now``).
+
+    ``matched_time`` and ``matched_created`` may name columns for the times of the stored rows.
+    """
     load_store(spark, folder, now)
     cutoff, as_of = cutoff or now, as_of or now
     service = applicant_service(spark)
     sql = ST.entity_sql(STORE_TABLE, as_of, cutoff)
-    return ST.historical_features(spark, sql, service.views, as_of=as_of)
+    return ST.historical_features(spark, sql, service.views, as_of=as_of, **matched)
 
 
-def retrieve_scoring_rows(spark: SparkSession, folder: str, as_of: str | None = None, now: str = NOW) -> DataFrame:
+def retrieve_scoring_rows(spark: SparkSession, folder: str, as_of: str | None = None, now: str = NOW, **matched: str) -> DataFrame:
     """Latest stored features of the rows to score (stored after now + 1 year), as of one time."""
     load_store(spark, folder, now)
     as_of = as_of or add_months(utc(now), 36).isoformat()
     service = applicant_service(spark)
     sql = ST.entity_sql(STORE_TABLE, as_of, add_months(utc(now), 12), after=True)
-    return ST.historical_features(spark, sql, service.views, as_of=as_of)
+    return ST.historical_features(spark, sql, service.views, as_of=as_of, **matched)
 
 
 def _retrieved_long(df: DataFrame) -> DataFrame:
@@ -103,11 +108,26 @@ def driver_view(stats: DataFrame) -> ST.FeatureView:
 DRIVER_REFS = [f"driver_hourly_stats:{f}" for f in DRIVER_FEATURES]
 
 
-def features_by_refs(spark: SparkSession, folder: str) -> DataFrame:
+def features_by_refs(spark: SparkSession, folder: str, **matched: str) -> DataFrame:
     """Point-in-time driver features for the labelled entity rows (labels pass through)."""
     stats = read_raw(spark, folder, "driver_stats")
     requests = read_raw(spark, folder, "driver_requests")
-    return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS)
+    return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS, **matched)
+
+
+def store_point_in_time_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row that the training, scoring and driver retrievals returned holds the latest lawful values."""
+    times = {"matched_time": "matched_event_timestamp", "matched_created": "matched_created"}
+    driver, applicants = driver_view(read_raw(spark, folder, "driver_stats")), None
+    audits = []
+    for name, retrieve in [("features_by_refs", features_by_refs), ("features_by_service", retrieve_training_rows), ("features_as_of_now", retrieve_scoring_rows)]:
+        rows = retrieve(spark, folder, **times)
+        view = driver if name == "features_by_refs" else (applicants := applicants or applicant_view(spark))
+        audits.append(audit_retrieval(rows, view, **times).select(F.lit(name).alias("retrieval"), "*"))
+    report = reduce(DataFrame.unionByName, audits).checkpoint()
+    for row in report.groupBy("retrieval").agg(F.count_if(~F.col("lawful")).alias("unlawful"), F.count("*").alias("rows")).collect():
+        print(f"{row['retrieval']}: {row['unlawful']} of {row['rows']} rows are unlawful")
+    return report
 
 
 ZONE_FEATURES = ("conv_rate", "trips")

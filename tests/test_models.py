@@ -2,7 +2,9 @@
 
 import os
 
+from fincairn.modeling import boosting
 from fincairn.plans import model_jobs as MJ
+from fincairn.plans.feature_jobs import feature_table
 
 
 def test_reloaded_model_scores_identically(spark, data_dir):
@@ -22,6 +24,23 @@ def test_batch_score_reuses_the_saved_model(spark, data_dir):
     assert all(abs(trained[k] - scored[k]) < 1e-12 for k in trained)
 
 
+def test_boosted_trees_are_trained_and_saved(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    row = MJ.train_gbt(spark, folder, max_rounds=3).first()
+    saved = boosting.BoostedTrees.load(spark, MJ.model_dir(spark, "gbt", folder))
+    assert 1 <= row.rounds <= 3 and len(saved.trees) == row.rounds
+    assert row.validation_auc is None or 0 <= row.validation_auc <= 1
+    scores = saved.score(feature_table(spark, folder)[0], "SK_ID_CURR", "p").collect()
+    assert scores and all(0 < r.p < 1 for r in scores)
+
+
+def test_search_reports_every_trial(spark, data_dir):
+    rows = MJ.hyperparameter_search(spark, os.path.join(data_dir, "sf0.001"), trials=3, max_rounds=4).collect()
+    drawn = MJ.draw_search_space(3, 123)
+    assert [(r.trial, r.max_depth, r["lambda"]) for r in rows] == [(p["trial"], p["max_depth"], p["lambda"]) for p in drawn]
+    assert all(r.seconds > 0 and (r.auc is None or 0 <= r.auc <= 1) for r in rows)
+
+
 def test_search_draws_are_seeded_and_in_range():
     a, b = MJ.draw_search_space(8, 123), MJ.draw_search_space(8, 123)
     assert a == b

@@ -1,6 +1,6 @@
 import pytest
 
-from fincairn.modeling.classifiers import stopping_round
+from fincairn.modeling.boosting import stopping_round
 from fincairn.operators.aggregation import group_median
 from fincairn.operators.encoding import factorize_codes
 from fincairn.operators.ordering import consecutive_row_number
