@@ -11,18 +11,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from fincairn.functions.names import normalize_names
 from fincairn.functions.timecalc import add_months, utc
 from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
 from fincairn.plans.audit import audit_retrieval
+from fincairn.plans.credit import child_rows_of
+from fincairn.plans.declaration import declaration_report, declare_fields, declared_rows, load_view, save_view
+from fincairn.plans.feature_build import FeatureBuild, build
 from fincairn.plans.feature_jobs import feature_table
-from fincairn.sources.files import read_raw, save_table, table_properties
+from fincairn.session import fresh_path
+from fincairn.sources import schemas
+from fincairn.sources.files import read_raw, read_raw_tables, save_table, table_properties
 
 NOW = "2026-06-01T00:00:00Z"
 STORE_TABLE = "applicant_feature_store"
 DRIVER_TABLE = "driver_stats1"
 SNAPSHOT_TABLE = "driver_latest"
+SCORING_TABLE = "applicants_to_score"
 MATERIALIZED_TABLE = "driver_materialized"
 APPLICANT_TTL = timedelta(days=3650)
 DRIVER_TTL = timedelta(days=7)
@@ -196,3 +204,31 @@ def store_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
     wide, _ = feature_table(spark, folder)
     stored = load_store(spark, folder)
     return ST.roundtrip_mismatches(stored, wide, ST.STORE_KEY, "SK_ID_CURR")
+
+
+def _split_build(spark: SparkSession, folder: str, split: str) -> tuple[DataFrame, FeatureBuild]:
+    """The feature table of one application split, learnt from its applicants alone, under the store's names."""
+    tables = read_raw_tables(spark, folder, schemas.CREDIT_TABLES)
+    other = {"application_train": "application_test", "application_test": "application_train"}[split]
+    tables = child_rows_of(tables[split].select("SK_ID_CURR").distinct(), tables) | {split: tables[split], other: tables[other].where("false")}
+    done = build(spark, tables, fresh_path(spark, f"{split}_features"))
+    wide = done.table(spark)
+    return wide.toDF(*normalize_names(wide.columns).values()), done
+
+
+def declared_view_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the applicant view's fields from the training build, and load a build of the applicants to score under them.
+
+    The declaration is saved with the view, the loaded rows go to ``SCORING_TABLE``, and the report has a row for each field.
+    """
+    training, done = _split_build(spark, folder, "application_train")
+    # Employment days are missing for people without a job; the number of contact ways is a sum and stored as a double.
+    whole = {f.name for f in training.schema[: done.model.own] if isinstance(f.dataType, IntegralType)} - {"days_employed"} | {"new_live_ind_sum"}
+    fields = declare_fields(training, [ST.STORE_KEY], whole)
+    view = ST.FeatureView("applicant_features", ST.Entity("applicant", (ST.STORE_KEY,)), ST.Source(table=SCORING_TABLE), tuple(fields.names), APPLICANT_TTL, fields)
+    path = fresh_path(spark, "applicant_view")
+    save_view(spark, view, path)
+    view = load_view(spark, path)
+    scoring, _ = _split_build(spark, folder, "application_test")
+    save_table(declared_rows(scoring, view), SCORING_TABLE, declaration=path)
+    return declaration_report(scoring, view)
