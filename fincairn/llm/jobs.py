@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fincairn.llm import alignment, bpe, contamination, language, lines, mixing, neardup, neighbours, pages, passages, quality
-from fincairn.llm.rollup import TokenLedger
 from fincairn.session import fresh_path, shared_dir
 
 
@@ -50,33 +49,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
 
 
-def count_changes(counts: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Named batches of changes that end at ``counts``: documents arrive, are revised, are deleted and come back.
-
-    A quarter of the documents enters with a draft count and without a language, which the second batch revises.
-    The second also deletes a quarter, which the last one brings back, and is sent twice, as after a lost reply.
-    """
-    quarter = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    draft = counts.where(quarter == 0).withColumns({"lang": F.lit(None).cast("string"), "n_tokens": F.col("n_tokens") * 2 + 1})
-    gone = counts.where(quarter == 1).withColumn("n_tokens", F.lit(None).cast("long"))
-    second = counts.where(quarter.isin(0, 3)).unionByName(gone)
-    return [("first", counts.where(quarter.isin(1, 2)).unionByName(draft)), ("second", second), ("second", second),
-            ("third", counts.where(quarter == 1))]
-
-
-def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Token totals by source, language and tokenizer version, from a ledger that follows all documents through changes."""
+def stored_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, version, source, lang, n_tokens) of every document, written once so that several batches can draw on it."""
     docs = _read(spark, folder, "documents")
-    # A document without an id is known by its row; the counts are stored, so that all batches see the same rows.
+    # A document without an id is known by its row.
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string")))
     counts = bpe.encode_texts(docs, vocabulary or bpe.tokenizer_file(), carry=("source", "lang")).select(
         key.alias("doc_id"), F.lit("byte_bpe_50k").alias("version"), "source", "lang", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
     path = fresh_path(spark, "token-counts")
     counts.write.parquet(path)
-    ledger = TokenLedger(spark, fresh_path(spark, "token-ledger"))
-    for batch, changes in count_changes(spark.read.parquet(path)):
-        ledger.commit(batch, changes)
-    return ledger.totals()
+    return spark.read.parquet(path)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import shutil
 
 import numpy as np
 import pytest
@@ -249,18 +250,49 @@ def test_ledger_follows_inserts_revisions_and_deletes(spark, tmp_path):
     assert {tuple(r[:3]): list(r[3:]) for r in ledger.totals().collect()} == expected
 
 
-def test_token_totals_count_every_document_after_changes(spark, texts, tmp_path):
+def test_a_batch_that_broke_off_can_be_committed_again(spark, tmp_path):
+    schema = "doc_id long, version string, source string, lang string, n_tokens long"
+    first = spark.createDataFrame([(1, "v", "s", "en", 10), (2, "v", "s", "en", 5)], schema)
+    second = spark.createDataFrame([(2, "v", "s", "en", 7), (3, "v", "s", "en", 15)], schema)
+    totals = lambda ledger: [tuple(r)[3:] for r in ledger.totals().collect()]
+    ledger = TokenLedger(spark, str(tmp_path))
+    assert ledger.commit("a/1", first)
+    for lost in ("marker", "totals"):  # as after an end before the marker, and before the totals
+        assert ledger.commit("a/2", second)
+        (tmp_path / "commits" / "a%2F2").unlink()
+        if lost == "totals":
+            shutil.rmtree(tmp_path / "totals" / "a%2F2")
+        assert totals(ledger) == [(2, 15)]
+    assert ledger.commit("a/2", second) and not ledger.commit("a/2", second)
+    assert totals(ledger) == [(3, 32)]
+
+
+def test_token_counts_cover_every_document(spark, texts, tmp_path):
     rows = [(k if k % 7 else None, t, "st"[k % 2], ["en", "de", None][k % 3]) for k, t in texts.items()]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     frame.write.parquet(f"{tmp_path}/documents.parquet")
-    expected = collections.defaultdict(lambda: [0, 0])
+    expected = collections.Counter()
     for row in bpe.encode_texts(frame, bpe.tokenizer_file(), carry=("source", "lang")).collect():
-        expected[row.source, row.lang][0] += 1
-        expected[row.source, row.lang][1] += len(row.ids) // 4
-    assert {(r[0], r[1]): list(r[3:]) for r in jobs.token_totals(spark, str(tmp_path)).collect()} == expected
-    counts = frame.selectExpr("string(doc_id) doc_id", "'v' version", "source", "lang", "1L n_tokens")
-    batches = jobs.count_changes(counts.where("doc_id is not null"))
-    assert len(batches) > len({name for name, _ in batches}) and any(x.where("n_tokens is null").count() for _, x in batches)
+        expected[row.source, row.lang] += len(row.ids) // 4
+    found, ids = collections.Counter(), set()
+    for row in jobs.stored_token_counts(spark, str(tmp_path)).collect():
+        found[row.source, row.lang] += row.n_tokens
+        ids.add(row.doc_id)
+    assert found == expected and len(ids) == len(rows)
+
+
+def test_planted_passages_are_removed_and_clean_texts_are_not(spark):
+    """Made-up documents, every eighth with one of three passages of 80 words; only these lose bytes."""
+    rng = random.Random(2)
+    say = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(n))
+    planted = [say(80) for _ in range(3)]
+    rows = [(n, f"{say(60)} {planted[n // 8 % 3]} {say(40)}" if n % 8 == 0 else say(150)) for n in range(240)]
+    found = by_id(passages.repeat_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    sizes = {n: len(text.encode()) for n, text in rows}
+    for n, row in found.items():
+        n_bytes, n_removed, n_spans, _ = row
+        assert n_bytes == sizes[n]
+        assert (n_removed >= len(planted[n // 8 % 3]), n_spans) == (True, 1) if n % 8 == 0 else (n_removed, n_spans) == (0, 0)
 
 
 def test_main_text_of_pages(spark):
