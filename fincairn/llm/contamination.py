@@ -17,45 +17,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fincairn.llm.packed import concatenated_ranges, runs, shingles, text_blocks, word_hashes
+from fincairn.llm.packed import concatenated_ranges, shingles, text_blocks, word_hashes
 
 PART_BYTES = 32 << 20
 SEED_WORDS = 3
 
+
 class BenchmarkSuffixes:
-    """The distinct windows of one benchmark part, as rows of word ranks, with the items that hold them."""
+    """The distinct windows of one benchmark part, as places in its words, and where each stands in which items."""
 
     def __init__(self, texts: list[str | None], window: int):
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-        rows, items = {}, []
-        known = []
-        for block, data, offsets in text_blocks([batch], "text"):
-            words, bounds = word_hashes(data, offsets)
-            known += [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.vocabulary = np.unique(np.concatenate([*known, np.zeros(0, np.uint64)]))
-        for item, words in enumerate(known):
-            ranks = np.searchsorted(self.vocabulary, words)
-            size = min(window, ranks.size)
-            for at in range(ranks.size - size + 1 if size else 0):
-                key = tuple(ranks[at : at + size].tolist())
-                number = rows.setdefault(key, len(rows))
-                if number == len(items):
-                    items.append(set())
-                items[number].add(item)
-        self.lengths = np.array([len(key) for key in rows], np.int64)
-        self.ranks = np.full((len(rows), window), -1, np.int64)
-        for number, key in enumerate(rows):
-            self.ranks[number, : len(key)] = key
-        self.items = [sorted(held) for held in items]
-        self.seeds = {
-            size: np.unique(shingles_of_rows(self.ranks[np.minimum(self.lengths, SEED_WORDS) == size][:, :size]))
-            for size in range(1, SEED_WORDS + 1)
-        }
-
-
-def shingles_of_rows(rows: np.ndarray) -> np.ndarray:
-    """The hash that ``shingles`` gives to each row's words."""
-    return np.array([shingles(row.astype(np.uint64), row.size)[0] for row in rows], np.uint64)
+        words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, data, offsets in text_blocks([batch], "text"):
+            found, bounds = word_hashes(data, offsets)
+            words.append(found)
+            counts.append(np.diff(bounds))
+        self.vocabulary, ranks = np.unique(np.concatenate(words), return_inverse=True)
+        self.words, count, self.window = ranks.astype(np.int32), np.concatenate(counts), window
+        size = np.minimum(count, window)
+        starts = np.where(count > 0, count - size + 1, 0)
+        begin = np.cumsum(count) - count
+        at, item = concatenated_ranges(begin, starts), np.repeat(np.arange(count.size), starts)
+        length, numbers = size[item], ranks.astype(np.uint64)
+        key = np.zeros(at.size, np.uint64)
+        for n in np.unique(length):
+            key[length == n] = shingles(numbers, int(n))[at[length == n]] + np.uint64(n)
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])[: at.size])
+        #: Of each distinct window: a place where it stands, its length, and its range in ``item`` and ``place``.
+        self.at, self.lengths, self.held = at[order][first], length[order][first], np.append(first, at.size)
+        self.item, self.place = item[order], (at - begin[item])[order]
+        seeds = np.minimum(self.lengths, SEED_WORDS)
+        self.seeds = {int(n): np.unique(shingles(numbers, int(n))[self.at[seeds == n]]) for n in np.unique(seeds)}
+
+    def column(self, k: int) -> np.ndarray:
+        """The word number ``k`` of every window; those that are shorter have some other word there."""
+        return self.words[np.minimum(self.at + k, self.words.size - 1)]
 
 
 def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -78,7 +76,7 @@ def _bound(column: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.nda
 
 def find_windows(ranks: np.ndarray, bounds: np.ndarray, suffixes: BenchmarkSuffixes) -> tuple[np.ndarray, np.ndarray]:
     """(window number, word position) of every occurrence; ``ranks`` is -1 for words the benchmark lacks."""
-    depth = suffixes.ranks.shape[1]
+    depth = suffixes.window
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(ranks.size)  # words to the end of the text
     start = np.zeros(ranks.size, bool)
     for size, seeds in suffixes.seeds.items():
@@ -93,7 +91,7 @@ def find_windows(ranks: np.ndarray, bounds: np.ndarray, suffixes: BenchmarkSuffi
     low = np.zeros(suffixes.lengths.size, np.int64)
     high = np.full(suffixes.lengths.size, array.size, np.int64)
     for k in range(depth if array.size else 0):
-        wanted, deeper = suffixes.ranks[:, k], suffixes.lengths > k
+        wanted, deeper = suffixes.column(k), suffixes.lengths > k
         first = _bound(columns[:, k], wanted, low, high, after=False)
         last = _bound(columns[:, k], wanted, first, high, after=True)
         low, high = np.where(deeper, first, low), np.where(deeper, last, high)
@@ -101,25 +99,44 @@ def find_windows(ranks: np.ndarray, bounds: np.ndarray, suffixes: BenchmarkSuffi
     return np.repeat(np.arange(found.size), found), array[concatenated_ranges(low, found)]
 
 
-def _matches(batches, text, suffixes):
-    """(rows, bounds, hit words as a mask, pairs of row number and item number) of each block."""
+def _windows(batches, text, suffixes):
+    """(rows, bounds, window numbers, their places) of each block."""
     for rows, data, offsets in text_blocks(batches, text):
         words, bounds = word_hashes(data, offsets)
         near = np.minimum(np.searchsorted(suffixes.vocabulary, words), max(suffixes.vocabulary.size - 1, 0))
         known = suffixes.vocabulary[near] == words if suffixes.vocabulary.size else np.zeros(words.size, bool)
-        numbers, places = find_windows(np.where(known, near, -1), bounds, suffixes)
-        edges = np.bincount(places, minlength=words.size + 1).astype(np.int64)
-        edges -= np.bincount(places + suffixes.lengths[numbers], minlength=words.size + 1)
-        held = np.searchsorted(bounds, places, "right") - 1
-        pairs = np.unique(np.stack([held, numbers]), axis=1) if held.size else np.zeros((2, 0), np.int64)
-        yield rows, bounds, np.cumsum(edges[:-1]) > 0, pairs
+        yield rows, bounds, *find_windows(np.where(known, near, -1), bounds, suffixes)
+
+
+def longest_matches(bounds: np.ndarray, numbers: np.ndarray, places: np.ndarray, suffixes: BenchmarkSuffixes) -> dict[str, np.ndarray]:
+    """The passages that a text and an item share word for word, as long as they go: row, start, end, item, item_start.
+
+    Windows of one item that follow each other in the text just as in the item are one passage.  Sorted by row and start.
+    """
+    times = np.diff(suffixes.held)[numbers]
+    own = concatenated_ranges(suffixes.held[numbers], times)
+    place, item, size = np.repeat(places, times), suffixes.item[own], np.repeat(suffixes.lengths[numbers], times)
+    shift, row = place - suffixes.place[own], np.searchsorted(bounds, place, "right") - 1
+    order = np.lexsort((place, shift, item, row))
+    row, item, shift, place, size = (x[order] for x in (row, item, shift, place, size))
+    new = np.ones(place.size, bool)
+    new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(place) != 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], place.size) - 1 if first.size else first
+    start, end = place[first] - bounds[row[first]], place[last] + size[last] - bounds[row[first]]
+    order = np.lexsort((item[first], end, start, row[first]))
+    found = {"row": row[first], "start": start, "end": end, "item": item[first], "item_start": place[first] - shift[first]}
+    return {name: values[order] for name, values in found.items()}
+
+
+def _part_count(benchmark: DataFrame, text: str, part_bytes: int) -> int:
+    return 1 + (benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0) // part_bytes
 
 
 def _parts(benchmark: DataFrame, item_id: str, text: str, window: int, part_bytes: int) -> Iterator:
     """Broadcasts of (ids, suffixes), one bounded part of the benchmark after the other."""
     spark = benchmark.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = 1 + size // part_bytes
+    parts = _part_count(benchmark, text, part_bytes)
     for part in range(parts):
         own = benchmark.where(F.pmod(F.xxhash64(text), F.lit(parts)) == part) if parts > 1 else benchmark
         rows = own.select(F.col(item_id).cast("string"), text).collect()
@@ -132,38 +149,44 @@ def contamination_report(
 ) -> DataFrame:
     """Per document: id, words, words inside a benchmark window, and the items whose windows occur.
 
-    Columns: the id, ``n_words``, ``hits`` (start and end word of each matched run, the longest verbatim
-    matches and their places), ``n_hit``, ``items`` (distinct ids as strings, sorted).  A window is
+    Columns: the id, ``n_words``, ``hits`` (the longest verbatim matches: first word and the word after the last,
+    the item, and the match's first word there), ``n_hit``, ``items`` (distinct ids as strings, sorted).  A window is
     ``window`` consecutive words of an item; a shorter item that has words is one window.  Null and empty
     texts have no words; items without an id count as hits but are not listed.
     """
-    parts = list(_parts(benchmark, item_id, item_text, window, part_bytes))
+    several = _part_count(benchmark, item_text, part_bytes) > 1
     slim = docs.select(F.col(id_column), F.col(text), F.monotonically_increasing_id().alias("__row"))
-    if len(parts) > 1:
+    if several:
         # Stored, so that every part sees the same number on a row; ids can repeat or be null.
         slim = slim.checkpoint()
-    schema = f"row bigint, hits array<struct<start: bigint, end: bigint>>, items array<string>, n_words bigint"
+    hit = pa.struct({"start": pa.int64(), "end": pa.int64(), "item": pa.string(), "item_start": pa.int64()})
+    schema = "row bigint, hits array<struct<start: bigint, end: bigint, item: string, item_start: bigint>>, items array<string>, n_words bigint"
     id_type = slim.schema[0].dataType.simpleString()
 
     def report(part):
         def blocks(batches):
             ids, suffixes = part.value
-            for rows, bounds, hit, (held, numbers) in _matches(batches, text, suffixes):
-                starts, ends = runs(hit, bounds)
-                owner = np.searchsorted(bounds, starts, "right") - 1
-                hits, items = [[] for _ in range(len(rows))], [set() for _ in range(len(rows))]
-                for row, a, b in zip(owner.tolist(), starts.tolist(), ends.tolist(), strict=True):
-                    hits[row].append({"start": a - int(bounds[row]), "end": b - int(bounds[row])})
-                for row, number in zip(held.tolist(), numbers.tolist(), strict=True):
-                    items[row].update(ids[item] for item in suffixes.items[number] if ids[item] is not None)
+            names = pa.array(ids, pa.string())
+            for rows, bounds, numbers, places in _windows(batches, text, suffixes):
+                found = longest_matches(bounds, numbers, places, suffixes)
+                borders = pa.array(np.searchsorted(found["row"], np.arange(len(rows) + 1)).astype(np.int32))
+                named = names.take(pa.array(found["item"]))
+                hits = pa.StructArray.from_arrays([pa.array(found["start"]), pa.array(found["end"]), named, pa.array(found["item_start"])], fields=list(hit))
+                items = [set() for _ in range(len(rows))]
+                for row, item in np.unique(np.stack([found["row"], found["item"]]), axis=1).T.tolist():
+                    items[row].add(ids[item])
                 yield pa.record_batch([
-                    rows.column(0), rows.column(2), pa.array(hits, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(np.diff(bounds), pa.int64()),
+                    rows.column(0), rows.column(2), pa.ListArray.from_arrays(borders, hits),
+                    pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string())), pa.array(np.diff(bounds), pa.int64()),
                 ], ["id", "row", "hits", "items", "n_words"])
 
         return slim.mapInArrow(blocks, f"id {id_type}, {schema}")
 
-    reports = [report(part) for part in parts]
+    reports = []
+    for part in _parts(benchmark, item_id, item_text, window, part_bytes):
+        reports.append(report(part).checkpoint() if several else report(part))
+        if several:
+            part.unpersist()  # one part is in memory at a time
     found = reports[0]
     if len(reports) > 1:
         # Each part saw every document; a word hit by two parts counts once.
@@ -191,9 +214,9 @@ def remove_contaminated(
 
     def clean(part):
         def blocks(batches):
-            for rows, bounds, hit, _ in _matches(batches, text, part.value[1]):
-                seen = np.concatenate([[0], np.cumsum(hit)])
-                yield rows.filter(pa.array(seen[bounds[1:]] == seen[bounds[:-1]]))
+            for rows, bounds, _, places in _windows(batches, text, part.value[1]):
+                hits = np.bincount(np.searchsorted(bounds, places, "right") - 1, minlength=len(rows))
+                yield rows.filter(pa.array(hits == 0))
 
         return blocks
 

@@ -100,6 +100,16 @@ def test_benchmark_windows(spark, docs, texts, empty):
     assert contamination.remove_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_matches_are_word_for_word(spark):
+    """Two made-up items that overlap in a text give two matches, each with its place in its item."""
+    w = [f"w{n}" for n in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(w[:15] + ["x"] + w[:11]))], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(["y", *w[:10], "z"])), ("b", " ".join(w[5:15]))], "item_id string, text string")
+    row = contamination.contamination_report(docs, items).first()
+    assert [tuple(hit) for hit in row.hits] == [(0, 10, "a", 1), (5, 15, "b", 0), (16, 26, "a", 1)]
+    assert (row.n_hit, row["items"]) == (25, ["a", "b"])
+
+
 def test_benchmark_parts_keep_rows_with_repeated_or_null_ids(spark, texts):
     rows = [(k % 3 or None, t) for k, t in texts.items()]
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
