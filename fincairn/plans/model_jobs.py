@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from fincairn.modeling import boosting
 from fincairn.modeling import classifiers as C
+from fincairn.modeling import dense_training
 from fincairn.modeling.metrics import log_loss, roc_auc
 from fincairn.modeling.preparation import FEATURES, Preparation
 from fincairn.modeling.screening import correlated_pairs, population_stability, reference_profile
@@ -300,6 +301,30 @@ def dense_net_score(spark: SparkSession, folder: str, weights: C.DenseNetWeights
     return C.dense_net_score(rows, weights, KEY, "features", LABEL)
 
 
+def train_declared_network(spark: SparkSession, folder: str, how: dense_training.Schedule = dense_training.Schedule()) -> DataFrame:
+    """Train the declared dense network, save it with its preparation, predict the unlabelled applicants; its numbers.
+
+    The last tenth of the labelled applicants by key only validates.  Log losses per pass are kept beside the network.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    wide, _ = feature_table(spark, folder)
+    prep = Preparation.fit(wide.where(F.col(LABEL).isNotNull()), feature_columns(wide, (KEY, LABEL)))
+    path = fresh_path(spark, "prepared_applicants")
+    prep.model().transform(wide).select(KEY, LABEL, vector_to_array(FEATURES).alias("features")).write.parquet(path)
+    prepared = spark.read.parquet(path)
+    marked = tail_validation_split(prepared.where(F.col(LABEL).isNotNull()), [KEY])
+    network, report = dense_training.fit(marked.where("not validation"), marked.where("validation"), prep, KEY, LABEL, "features", how)
+    for line in report:
+        print(line)
+    saved = model_dir(spark, "declared_network", folder)
+    network.save(spark, saved)
+    write_json(spark, report, saved + ".metrics")
+    unlabelled = prepared.where(F.col(LABEL).isNull())
+    write_csv(C.dense_net_score(unlabelled, network.weights(), KEY, "features", LABEL), predictions_dir(spark, "declared_network", folder))
+    return network.numbers(spark)
+
+
 def random_split_job(spark: SparkSession, folder: str, seed: int = 42, test_percent: int = 25) -> DataFrame:
     """Seeded hash split of the labelled applicants into train and test."""
     from fincairn.sources.files import read_raw
