@@ -20,6 +20,10 @@ the history it can see.  Two plans avoid it:
   finds the last version before each pair, and a summary with one row per key
   and bucket carries the newest version over from earlier buckets.  The features
   of the versions found are then joined by equality.
+
+With ``as_known`` a version counts only from when it had been written: it is seen at times that are at or after
+both its event time and its creation time.  Versions then enter in the order in which they came to be seen, and
+the window keeps the newest, so late and corrected rows need no range join either.
 """
 
 from __future__ import annotations
@@ -44,32 +48,35 @@ def _micros(td: timedelta) -> int:
     return (td.days * 86_400 + td.seconds) * 1_000_000 + td.microseconds
 
 
-def _newest_at(features: DataFrame, as_of: datetime | str, ttl: timedelta | None) -> DataFrame:
+def _newest_at(features: DataFrame, as_of: datetime | str, ttl: timedelta | None, as_known: bool) -> DataFrame:
     """(key, event time, features) of the newest version of each key at one time."""
     valid = F.col("__ts") <= ts_literal(as_of)
     if ttl is not None:
         valid &= F.col("__ts") >= ts_literal(utc(as_of) - ttl)
+    if as_known:
+        valid &= F.col("__cr") <= F.unix_micros(ts_literal(as_of))
     newest = features.where(valid).groupBy("__k").agg(F.max(F.struct("__ts", "__cr", "__f")).alias("__m"))
     return newest.select("__k", F.col("__m.__ts").alias("__ts"), F.col("__m.__cr").alias("__cr"), F.col("__m.__f").alias("__f"))
 
 
-def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None, bucket: timedelta) -> DataFrame:
+def _newest_before(asked: DataFrame, features: DataFrame, ttl: timedelta | None, bucket: timedelta, as_known: bool) -> DataFrame:
     """(key, time asked for, event time, features) of the version that each distinct pair sees."""
     number = F.floor(F.unix_micros("__at") / F.lit(_micros(bucket))).alias("__b")
     version = F.struct("__ts", "__cr")
-    versions = features.select("__k", F.col("__ts").alias("__at"), version.alias("__v")).select("*", number)
+    seen_from = F.greatest("__ts", F.timestamp_micros(F.when(F.col("__cr") > NO_TIME, F.col("__cr")))) if as_known else F.col("__ts")
+    versions = features.select("__k", seen_from.alias("__at"), version.alias("__v")).select("*", number)
     pairs = asked.select("__k", "__at", F.lit(None).cast(versions.schema["__v"].dataType).alias("__v")).select("*", number)
 
     together = versions.withColumn("__kind", F.lit(0)).unionByName(pairs.withColumn("__kind", F.lit(1)))
     so_far = (Window.partitionBy("__k", "__b").orderBy("__at", "__kind", "__v.__cr")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = together.withColumn("__v", F.last("__v", ignorenulls=True).over(so_far)).where("__kind = 1").drop("__kind")
+    in_bucket = together.withColumn("__v", F.max("__v").over(so_far)).where("__kind = 1").drop("__kind")
 
     summary = together.groupBy("__k", "__b").agg(F.max("__v").alias("__newest"))
     earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select("__k", "__b", F.last("__newest", ignorenulls=True).over(earlier).alias("__carried"))
+    carried = summary.select("__k", "__b", F.max("__newest").over(earlier).alias("__carried"))
 
-    seen = in_bucket.join(carried, ["__k", "__b"], "left").select("__k", "__at", F.coalesce("__v", "__carried").alias("__v"))
+    seen = in_bucket.join(carried, ["__k", "__b"], "left").select("__k", "__at", F.greatest("__v", "__carried").alias("__v"))
     seen = seen.select("__k", "__at", "__v.*").where("__ts is not null")
     if ttl is not None:
         seen = seen.where(F.unix_micros("__ts") >= F.unix_micros("__at") - F.lit(_micros(ttl)))
@@ -98,10 +105,12 @@ def point_in_time_join(
     matched_time: str | None = None,
     as_of: datetime | str | None = None,
     matched_created: str | None = None,
+    as_known: bool = False,
 ) -> DataFrame:
     """Entity rows with the point-in-time feature values; see the module text for the rules.
 
     A key of several columns matches where all of them are equal.
+    With ``as_known`` only versions that had been created by the entity time count; a missing creation time counts as in time.
     Give ``as_of`` when every entity row has that one time; ``entity_time`` is then only passed through.
     Output columns: the entity columns in their order, then ``feature_cols``,
     then the matched row's event time and creation time, under the names given for them.
@@ -122,10 +131,10 @@ def point_in_time_join(
         ekey.alias("__k"), F.col(quote(entity_time)).alias("__at"))
     asked = rows.where("__usable")
     if as_of is not None:
-        matched = asked.join(_newest_at(feats, as_of, ttl), "__k", "left")
+        matched = asked.join(_newest_at(feats, as_of, ttl, as_known), "__k", "left")
     else:
         pairs = asked.select("__k", "__at").distinct()
-        matched = asked.join(_newest_before(pairs, feats, ttl, bucket), ["__k", "__at"], "left")
+        matched = asked.join(_newest_before(pairs, feats, ttl, bucket, as_known), ["__k", "__at"], "left")
 
     # Rows without a key or time match nothing; kept out of the join, they do not gather in one task.
     out = matched.select("__e", "__f", "__ts", "__cr").unionByName(rows.where("not __usable").select("__e"), allowMissingColumns=True)

@@ -100,7 +100,8 @@ def view_features(view: FeatureView, refs: Sequence[str] | None) -> list[str]:
 def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views: Sequence[FeatureView],
                         refs: Sequence[str] | None = None, matched_time: str | None = None,
                         entity_time: str = EVENT_TIME, as_of: datetime | str | None = None,
-                        full_names: bool = False, matched_created: str | None = None) -> DataFrame:
+                        full_names: bool = False, matched_created: str | None = None,
+                        as_known: bool = False) -> DataFrame:
     """Point-in-time features of several views for entity rows (a DataFrame or a SQL query).
 
     Each view is joined in turn with the as-of join; the entity columns
@@ -109,6 +110,7 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
     is called ``view__feature``, for views that use the same names.  Entity rows without a view's key
     columns are refused.  ``matched_time`` and ``matched_created`` name columns for the times of the stored row
     whose values were taken; with several views, use one view at a time for these.  The result stays lazy and distributed.
+    With ``as_known`` only rows that had been written by the entity time count.
     """
     out = spark.sql(entity_rows) if isinstance(entity_rows, str) else entity_rows
     for view in views:
@@ -128,7 +130,7 @@ def historical_features(spark: SparkSession, entity_rows: DataFrame | str, views
         out = point_in_time_join(
             out, src, key=keys, entity_time=entity_time, feature_time=view.source.timestamp_field,
             feature_cols=list(names.values()), created=view.source.created_timestamp_column, ttl=view.ttl,
-            matched_time=matched_time, as_of=as_of, matched_created=matched_created,
+            matched_time=matched_time, as_of=as_of, matched_created=matched_created, as_known=as_known,
         )
     return out
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fincairn.functions.names import normalize_names
 from fincairn.functions.timecalc import add_months, utc
+from fincairn.operators.history import retrievable_rows
 from fincairn.operators.reshape import to_long
 from fincairn.plans import store as ST
 from fincairn.plans.audit import audit_retrieval
@@ -24,13 +25,14 @@ from fincairn.plans.feature_build import FeatureBuild, build
 from fincairn.plans.feature_jobs import feature_table
 from fincairn.session import fresh_path
 from fincairn.sources import schemas
-from fincairn.sources.files import read_raw, read_raw_tables, save_table, table_properties
+from fincairn.sources.files import drop_earlier_versions, read_raw, read_raw_tables, save_table, table_properties
 
 NOW = "2026-06-01T00:00:00Z"
 STORE_TABLE = "applicant_feature_store"
 DRIVER_TABLE = "driver_stats1"
 SNAPSHOT_TABLE = "driver_latest"
 SCORING_TABLE = "applicants_to_score"
+HISTORY_TABLE = "driver_history"
 MATERIALIZED_TABLE = "driver_materialized"
 APPLICANT_TTL = timedelta(days=3650)
 DRIVER_TTL = timedelta(days=7)
@@ -123,6 +125,33 @@ def features_by_refs(spark: SparkSession, folder: str, **matched: str) -> DataFr
     return ST.historical_features(spark, requests, [driver_view(stats)], DRIVER_REFS, **matched)
 
 
+def features_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled entity rows with the driver features that had been written by then.
+
+    ``leaked`` marks rows where retrieval that ignores writing times gives other values, so a model
+    trained on those would have seen later knowledge.
+    """
+    view = driver_view(read_raw(spark, folder, "driver_stats"))
+    known = ST.historical_features(spark, read_raw(spark, folder, "driver_requests"), [view], DRIVER_REFS, as_known=True)
+    both = ST.historical_features(spark, known, [view], DRIVER_REFS, full_names=True)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{view.name}__{c}")) for c in DRIVER_FEATURES])
+    rows = both.select(*known.columns, (~same).alias("leaked")).checkpoint()
+    print(f"{rows.where('leaked').count()} of {rows.count()} rows would leak later knowledge")
+    return rows
+
+
+def store_history_compact(spark: SparkSession, folder: str, keep_from: str = "2026-05-01T00:00:00Z") -> DataFrame:
+    """Replace the stored driver history by the rows that retrieval from ``keep_from`` on can still return."""
+    save_table(read_raw(spark, folder, "driver_stats"), HISTORY_TABLE)
+    stored = spark.table(HISTORY_TABLE)
+    before = stored.count()
+    save_table(retrievable_rows(stored, "driver_id", ST.EVENT_TIME, ST.CREATED, DRIVER_FEATURES, keep_from, DRIVER_TTL), HISTORY_TABLE)
+    drop_earlier_versions(spark, HISTORY_TABLE)
+    kept = spark.table(HISTORY_TABLE)
+    print(f"driver history: {before} rows before, {kept.count()} after")
+    return kept
+
+
 def store_point_in_time_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each row that the training, scoring and driver retrievals returned holds the latest lawful values."""
     times = {"matched_time": "matched_event_timestamp", "matched_created": "matched_created"}

@@ -112,6 +112,10 @@ def read_json(spark: SparkSession, path: str) -> object:
     return json.loads(spark.read.text(path).first()[0])
 
 
+#: Versions that this process wrote, by the name that readers use.
+_VERSIONS: dict[str, list[str]] = {}
+
+
 def save_table(df: DataFrame, name: str, **properties: str) -> None:
     """Write a new managed Parquet table and point the name that readers use at it.
 
@@ -122,9 +126,23 @@ def save_table(df: DataFrame, name: str, **properties: str) -> None:
     version = f"{name}_{uuid.uuid4().hex[:12]}"
     df.write.format("parquet").saveAsTable(version)
     notes = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in ({"version": version} | properties).items())
+    _VERSIONS.setdefault(name, []).append(version)
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} TBLPROPERTIES ({notes}) AS SELECT * FROM {quote(version)}")
 
 
+def drop_earlier_versions(spark: SparkSession, name: str) -> int:
+    """Drop all versions of a table that this process wrote, except the newest; returns how many.
+
+    Frames that still read an earlier version fail afterwards.  Versions of other processes stay.
+    """
+    *earlier, newest = _VERSIONS.get(name, [None])
+    for version in earlier:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(version)}")
+    if earlier:
+        _VERSIONS[name] = [newest]
+    return len(earlier)
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The properties that ``save_table`` kept with a name; empty if there is no such table."""
     if not spark.catalog.tableExists(name):

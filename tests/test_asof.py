@@ -91,6 +91,22 @@ def test_one_shared_time_agrees_with_brute_force(spark):
         assert _join(spark, feats, ents, ttl) == _brute(feats, ents, ttl)
 
 
+def test_rows_written_later_are_unknown(spark):
+    rng = random.Random(9)
+    feats = [(k, T0 + timedelta(hours=h), c and T0 + timedelta(hours=h + c - 1), float(k * 1000 + h))
+             for k in (1, 2) for h in rng.sample(range(200), 90) for c in [rng.choice([None, 1, 2, 30, 90])]]
+    ents = [(rng.choice([1, 2]), T0 + timedelta(hours=rng.randint(0, 230)), i) for i in range(80)] + [(None, T0, 80)]
+    ttl, f = timedelta(hours=25), spark.createDataFrame(feats, FEAT)
+    expected = sorted([row for e in ents for row in _brute([x for x in feats if x[2] is None or x[2] <= e[1]], [e], ttl)], key=str)
+    found = point_in_time_join(spark.createDataFrame(ents, ENT), f, "k", "t", "ts", ["v"], "created", ttl, as_known=True)
+    assert sorted([(r["k"], r["t"], r["label"], r["v"]) for r in found.collect()], key=str) == expected
+    at = T0 + timedelta(hours=100)
+    same = [(k, at, i) for i, k in enumerate((1, 2, 3))]
+    found = point_in_time_join(spark.createDataFrame(same, ENT), f, "k", "t", "ts", ["v"], "created", ttl, as_of=at, as_known=True)
+    assert sorted([(r["k"], r["t"], r["label"], r["v"]) for r in found.collect()], key=str) == _brute(
+        [x for x in feats if x[2] is None or x[2] <= at], same, ttl)
+
+
 def test_latest_per_key_keeps_the_row_whole(spark):
     rows = [(1, T0, T0, 1.0), (1, T0 + timedelta(hours=1), None, None), (2, T0, None, 2.0), (2, T0, T0, 3.0), (None, T0, T0, 9.0)]
     df = spark.createDataFrame(rows, FEAT)

@@ -27,6 +27,7 @@ CASES = [
     (MJ.roc_auc_job, "external_score_auc", ["application_train"]),
     (SJ.latest_snapshot, "newest_driver_rows", ["driver_stats"]),
     (SJ.features_by_refs, "driver_features_point_in_time", ["driver_stats", "driver_requests"]),
+    (SJ.features_as_known, "driver_features_as_written", ["driver_stats", "driver_requests"]),
     (SJ.features_multi_view, "trip_features_of_two_views", ["driver_stats", "driver_zone_stats", "trip_requests"]),
     (FJ.select_by_pattern, "contact_flag_values", ["application_train"]),
     (validate_tables, "raw_table_faults", CREDIT_TABLES),
