@@ -377,12 +377,25 @@ def previous_block(previous: DataFrame, vocab: Vocabulary) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
-def pos_cash_block(pos: DataFrame, vocab: Vocabulary, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Monthly point-of-sale and cash snapshots: months, days past due, status mix, row count (one row per ``keys``)."""
+def with_statuses(df: DataFrame, levels: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with a 0/1 column for each contract status and for a missing one, and the names of these in features."""
+    statuses = [*levels, None]
+    dummies = {f"STATUS_{n}": A.indicator("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
+    return df.withColumns(dummies), {f"STATUS_{n}": A.level_name("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
+
+
+def pos_cash_spec(pos: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, A.Spec, dict[str, str]]:
+    """Rows, statistics and labels that give the features of ``pos_cash_block``."""
+    rows, labels = with_statuses(pos, vocab.get("pos_cash_balance", "NAME_CONTRACT_STATUS"))
+    return rows, [*POS_SPEC, *((c, ["MEAN"]) for c in labels)], labels
+
+
+def pos_cash_block(pos: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Monthly point-of-sale and cash snapshots: months, days past due, status mix, row count."""
     exprs = A.spec_exprs(POS_SPEC, "POS_")
     exprs += A.share_exprs("NAME_CONTRACT_STATUS", vocab.get("pos_cash_balance", "NAME_CONTRACT_STATUS"), "POS_")
     exprs.append(F.count(F.lit(1)).alias("POS_COUNT"))
-    return pos.where(F.col(KEY).isNotNull()).groupBy(*keys).agg(*exprs)
+    return pos.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
 def installment_rows(ins: DataFrame) -> DataFrame:
@@ -408,18 +421,19 @@ def installment_block(ins: DataFrame) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
-def credit_card_block(cc: DataFrame, vocab: Vocabulary, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Four statistics of every card column and status dummy, plus a row count (one row per ``keys``)."""
-    levels = vocab.get("credit_card_balance", "NAME_CONTRACT_STATUS")
-    numeric = [c for c in cc.columns if c not in ("SK_ID_PREV", *keys, "NAME_CONTRACT_STATUS")]
-    statuses = list(levels) + [None]
-    dummies = {f"STATUS_{n}": A.indicator("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
-    labels = {f"STATUS_{n}": A.level_name("NAME_CONTRACT_STATUS", lv) for n, lv in enumerate(statuses)}
-    rows = cc.withColumns(dummies)
-    spec = [(c, CREDIT_CARD_STATS) for c in numeric + list(dummies)]
+def credit_card_spec(cc: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, A.Spec, dict[str, str]]:
+    """Rows, statistics and labels that give the features of ``credit_card_block``."""
+    numeric = [c for c in cc.columns if c not in ("SK_ID_PREV", KEY, "NAME_CONTRACT_STATUS")]
+    rows, labels = with_statuses(cc, vocab.get("credit_card_balance", "NAME_CONTRACT_STATUS"))
+    return rows, [(c, CREDIT_CARD_STATS) for c in [*numeric, *labels]], labels
+
+
+def credit_card_block(cc: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Four statistics of every card column and status dummy, plus a row count."""
+    rows, spec, labels = credit_card_spec(cc, vocab)
     exprs = A.spec_exprs(spec, "CC_", labels=labels)
     exprs.append(F.count(F.lit(1)).alias("CC_COUNT"))
-    return rows.where(F.col(KEY).isNotNull()).groupBy(*keys).agg(*exprs)
+    return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
 
 
 # --------------------------------------------------------------------------------------------

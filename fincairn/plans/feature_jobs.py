@@ -21,6 +21,7 @@ from fincairn.functions.timecalc import add_months, ts_literal, utc
 from fincairn.operators import aggregation as A
 from fincairn.operators.ordering import consecutive_row_number, head_rows, unique_row_id, zip_with_index
 from fincairn.operators.reshape import to_long, to_long_typed
+from fincairn.operators.states import group_states, merge_states, shifted
 from fincairn.plans import credit, feature_build
 from fincairn.plans.feature_build import FeatureBuild
 from fincairn.session import fresh_path, input_tag, run_path, work_path
@@ -68,14 +69,19 @@ def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
 MONTH = "event_timestamp"
 
 
-def known_months(df: DataFrame, now: str, months: Sequence[int]) -> DataFrame:
-    """Monthly rows as they were known at each of ``months`` (0 is the newest), with that month's time.
+def monthly_versions(rows: DataFrame, spec: A.Spec, labels: dict[str, str], prefix: str, now: str, months: Sequence[int]) -> DataFrame:
+    """The statistics of monthly rows as they were known at each of ``months`` (0 is the newest), with that month's time.
 
-    ``MONTHS_BALANCE`` counts back from the month that is looked at.
+    ``MONTHS_BALANCE`` counts back from the month that is looked at.  Each row is read once, for the first month
+    that knows it; later months merge what earlier ones hold.
     """
+    known = F.filter(F.array(*map(F.lit, months)), lambda m: m >= F.col("MONTHS_BALANCE"))
+    firsts = rows.where(F.col(KEY).isNotNull()).withColumn("__first", F.array_min(known)).where("__first is not null")
+    states = group_states(firsts, [KEY, "__first"], [c for c, _ in spec])
     times = F.array(*[F.struct(F.lit(m).alias("back"), ts_literal(add_months(utc(now), m)).alias("time")) for m in months])
-    seen = df.withColumn("__at", F.explode(F.filter(times, lambda t: F.col("MONTHS_BALANCE") <= t["back"])))
-    return seen.withColumns({"MONTHS_BALANCE": F.col("MONTHS_BALANCE") - F.col("__at.back"), MONTH: F.col("__at.time")}).drop("__at")
+    seen = states.withColumn("__at", F.explode(F.filter(times, lambda t: t["back"] >= F.col("__first"))))
+    seen = seen.withColumns({"MONTHS_BALANCE": shifted("MONTHS_BALANCE", F.col("__at.back")), MONTH: F.col("__at.time")})
+    return merge_states(seen, [KEY, MONTH], spec, prefix, labels)
 
 
 def monthly_feature_backfill(spark: SparkSession, folder: str, now: str = "2026-06-01T00:00:00Z",
@@ -90,8 +96,8 @@ def monthly_feature_backfill(spark: SparkSession, folder: str, now: str = "2026-
     vocab = credit.fit_vocabulary(t)
     history = history or fresh_path(spark, "feature_history")
     long = []
-    for name, block in [("pos_cash_balance", credit.pos_cash_block), ("credit_card_balance", credit.credit_card_block)]:
-        versions = block(known_months(t[name], now, months), vocab, (KEY, MONTH)).withColumn("month", F.date_format(MONTH, "yyyy-MM"))
+    for name, prefix, of in [("pos_cash_balance", "POS_", credit.pos_cash_spec), ("credit_card_balance", "CC_", credit.credit_card_spec)]:
+        versions = monthly_versions(*of(t[name], vocab), prefix, now, months).withColumn("month", F.date_format(MONTH, "yyyy-MM"))
         path = f"{history}/{name}"
         versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
         long.append(to_long(spark.read.schema(versions.schema).parquet(path).drop("month"), [KEY, MONTH]))

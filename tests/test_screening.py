@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fincairn.functions.names import columns_by_parts
 from fincairn.modeling.preparation import Preparation
 from fincairn.modeling.screening import correlated_pairs, population_stability, reference_profile
+from fincairn.operators.reshape import to_long
+from fincairn.operators.states import group_states, merge_states
+from fincairn.plans import credit
 from fincairn.plans import store as ST
 from fincairn.plans.feature_jobs import monthly_feature_backfill, pos_cash_features
 from fincairn.plans.validation import validate_tables
@@ -81,6 +84,27 @@ def test_feature_history(spark, tmp_path):
     assert again == got  # the other months stay
 
 
+def test_feature_history_equals_features_of_the_rows_known_then(spark, data_dir, tmp_path):
+    folder, months = f"{data_dir}/sf0.001", (0, -1, -5)
+    got = _values(monthly_feature_backfill(spark, folder, months=months), "SK_ID_CURR", "event_timestamp", "feature")
+    tables = {name: read_raw(spark, folder, name) for name in ("pos_cash_balance", "credit_card_balance")}
+    levels, expected = credit.fit_vocabulary(tables), {}
+    for back, time in zip(months, sorted({t for _, t, _ in got}, reverse=True), strict=True):
+        then = {n: t.where(F.col("MONTHS_BALANCE") <= back).withColumn("MONTHS_BALANCE", F.col("MONTHS_BALANCE") - back) for n, t in tables.items()}
+        for block in (credit.pos_cash_block(then["pos_cash_balance"], levels), credit.credit_card_block(then["credit_card_balance"], levels)):
+            expected |= {(k, time, f): v for (k, f), v in _values(to_long(block, ["SK_ID_CURR"]), "SK_ID_CURR", "feature").items()}
+    assert got.keys() == expected.keys()
+    wrong = {k: (v, expected[k]) for k, v in got.items() if v != pytest.approx(expected[k], rel=1e-9, abs=1e-12)}
+    assert not wrong
+
+
+def test_merged_variance_keeps_its_digits(spark):
+    rows = spark.createDataFrame([(n % 3, 1e9 + n % 2 if n else None) for n in range(13)], "part long, v double")
+    merged = merge_states(group_states(rows, ["part"], ["v"]).withColumn("all", F.lit(1)), ["all"], [("v", ["VAR", "MEAN", "SUM", "MAX", "SIZE"])]).first()
+    assert merged["v_VAR"] == pytest.approx(3 / 11) and merged["v_MEAN"] == 1e9 + 0.5
+    assert (merged["v_SUM"], merged["v_MAX"], merged["v_SIZE"], merged["COUNT"]) == (12e9 + 6, 1e9 + 1, 13, 13)
+
+
 def test_checked_tables_add_up(spark, data_dir):
     folder, out = f"{data_dir}/sf0.001", fresh_path(spark, "checked")
     report = {(r["table"], r["check"]): r for r in validate_tables(spark, folder, out).collect()}
