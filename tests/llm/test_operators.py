@@ -348,6 +348,18 @@ def test_copies_next_door_do_not_delete_the_article(spark):
         8: ("else " * 50).strip()}
 
 
+def test_template_text_inside_marked_articles_goes(spark):
+    # Made-up pages: every article of the first host holds a notice, and three of them also repeat a sentence.
+    page = "<article><p>Read more in our weekly letter.</p><p>{}</p>{}</article>"
+    own = [" ".join(f"story{n}word{k}" for k in range(12)) for n in range(12)]
+    rows = [(n, f"http://a.example/{n:02}", page.format(own[n], "<p>As they say.</p>" if n in (4, 5, 6) else "")) for n in range(12)]
+    rows += [(20 + n, f"http://b.example/{n}", page.format(own[n], "")) for n in range(3)]
+    found = by_id(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)))
+    assert {k: v[1] for k, v in found.items()} == {
+        n: own[n] + ("\nAs they say." if n in (4, 5, 6) else "") for n in range(12)} | {
+        20 + n: f"Read more in our weekly letter.\n{own[n]}" for n in range(3)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(1000):
