@@ -1,7 +1,12 @@
 """Model laws on the smallest export: reloaded models score identically; splits and metrics hold."""
 
+import math
 import os
 
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+
 from fincairn.modeling import boosting
 from fincairn.plans import model_jobs as MJ
 from fincairn.plans.feature_jobs import feature_table
@@ -48,3 +53,13 @@ def test_search_draws_are_seeded_and_in_range():
         assert 1 <= p["max_depth"] <= 30
         assert 0.5 <= p["subsample"] <= 1 and 0.5 <= p["colsample_bytree"] <= 1
         assert 0 < p["learning_rate"] <= 1
+
+
+def test_evaluation_counts_each_row_once(spark):
+    """Two rows of one applicant stay two rows, each with its own label."""
+    known = PipelineModel([SQLTransformer(statement="SELECT *, 1 - p AS q FROM __THIS__"),
+                           VectorAssembler(inputCols=["q", "p"], outputCol="probability")])
+    rows = spark.createDataFrame([(1, 1, 0.9), (1, 0, 0.2), (2, 0, 0.4)], "id long, y int, p double")
+    loss, auc = MJ._evaluate(known, rows, "id", "y")
+    assert loss == pytest.approx(-(math.log(0.9) + math.log(0.8) + math.log(0.6)) / 3)
+    assert auc == 1
