@@ -8,6 +8,7 @@ from fincairn.operators.encoding import OneHotVocabulary
 from fincairn.operators.reshape import to_long
 from fincairn.plans import credit
 from fincairn.sources import schemas
+from fincairn.sources.files import write_parquet
 
 
 def table(spark, name, rows):
@@ -109,3 +110,32 @@ def test_levels_are_kept_exactly(spark, tmp_path):
     encoded = vocabulary.transform(spark.createDataFrame([(1, "approved"), (2, "new")], df.schema)).drop("S")
     assert by_feature(encoded) == {"S_Approved": 0, "S_approved": 1, 'S_"nan"': 0, "S_nan": 0}
     assert set(by_feature(encoded, 2).values()) == {0}
+
+
+def _nodes(plan):
+    yield plan
+    for n in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(n))
+
+
+def test_joined_blocks_travel_as_one_column_each(spark):
+    """Names that differ only by case stay apart, and an applicant without rows in a block gets nulls."""
+    base = spark.createDataFrame([(1, 10), (2, 20), (2, 21)], "SK_ID_CURR long, own long")
+    blocks = [spark.createDataFrame([(1, 0.5, 1)], "SK_ID_CURR long, a double, b long"), spark.createDataFrame([(2, 7, 8)], "SK_ID_CURR long, A long, c long")]
+    wide = credit.attach_blocks(base, blocks)
+    assert wide.columns == ["SK_ID_CURR", "own", "a", "b", "A", "c"]
+    assert sorted(map(tuple, wide.collect())) == [(1, 10, 0.5, 1, None, None), (2, 20, None, None, 7, 8), (2, 21, None, None, 7, 8)]
+    joins = [node.output().size() for node in _nodes(wide._jdf.queryExecution().optimizedPlan()) if node.nodeName() == "Join"]
+    assert joins and max(joins) <= 2 * (1 + len(blocks))
+
+
+def test_wide_tables_can_be_written_without_dictionaries(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = spark.createDataFrame([(1.5,), (1.5,), (None,)], "x double")
+    for dictionary in (True, False):
+        path = tmp_path / str(dictionary)
+        write_parquet(rows.coalesce(1), str(path), dictionary=dictionary)
+        file, = path.glob("*.parquet")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).has_dictionary_page == dictionary
+        assert spark.read.parquet(str(path)).count() == 3
