@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
 from fincairn.modeling import boosting
+from fincairn.operators.sampling import tail_validation_split
 from fincairn.plans import model_jobs as MJ
 from fincairn.plans.feature_jobs import feature_table
 
@@ -63,3 +64,38 @@ def test_evaluation_counts_each_row_once(spark):
     loss, auc = MJ._evaluate(known, rows, "id", "y")
     assert loss == pytest.approx(-(math.log(0.9) + math.log(0.8) + math.log(0.6)) / 3)
     assert auc == 1
+
+
+def test_retrieved_training_rows_are_written_before_they_are_used(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 0, 0.5), (2, None, 0.7)], "sk_id_curr long, target int, x double")
+    fitted_on = []
+
+    def fit(labelled, *_):
+        fitted_on.append(labelled)
+        raise InterruptedError
+
+    monkeypatch.setattr(MJ.SJ, "retrieve_training_rows", lambda *_, **__: rows)
+    monkeypatch.setattr(MJ, "fit_validated_mlp", fit)
+    with pytest.raises(InterruptedError):
+        MJ.train_from_store(spark, "no folder is read")
+    assert fitted_on[0].inputFiles() and [tuple(r) for r in fitted_on[0].collect()] == [(1, 0, 0.5)]
+
+
+def test_written_scores_are_returned_as_they_were(spark, tmp_path):
+    preds = spark.createDataFrame([(1, 0.1 + 0.2), (2, 1e-17)], "id long, p double")
+    scored = MJ._write_scores(preds, str(tmp_path / "scores"))
+    assert scored.inputFiles() and scored.schema == preds.schema
+    assert sorted(scored.collect()) == sorted(preds.collect())
+    assert spark.read.option("header", True).csv(str(tmp_path / "scores")).count() == 2
+
+
+@pytest.mark.parametrize("keys", [[5, 3, 9, 1, 7, 2, 8, 4, 6, 10, 11], [1], [], [1, 1, 2, None, 3, 3, 4, 5, 6, 7]])
+def test_tail_is_the_last_tenth_and_moves_no_wide_rows(spark, keys):
+    rows = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "id long, x long")
+    marked = tail_validation_split(rows, ["id"])
+    before_tail = math.floor(round(0.9 * len(keys), 9))
+    held_out = sorted(r.id for r in marked.collect() if r.validation)
+    assert marked.count() == len(keys)
+    assert held_out == sorted(keys, key=lambda k: (k is not None, k))[before_tail:]
+    if len(set(keys) - {None}) == len(keys):
+        assert "Join" not in marked._jdf.queryExecution().optimizedPlan().toString()
