@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fincairn.functions import scalar as S
 from fincairn.functions.timecalc import offset_time
 from fincairn.modeling.classifiers import DenseNetWeights, dense_net_score
-from fincairn.modeling.preparation import Preparation
+from fincairn.modeling.preparation import Preparation, column_statistics
 from fincairn.operators import aggregation as A
 from fincairn.operators.encoding import MeanImputer, MinMaxScaling
 from fincairn.operators.ordering import head_rows, unique_row_id
@@ -46,6 +46,23 @@ def test_prepared_features_use_the_fitted_rows_only(spark, rows):
     assert found == {9: [2.0, 0.0], 8: [0.5, 0.0]}
 
 
+def test_preparation_without_a_fold_equals_a_fit_on_the_other_rows(spark):
+    wide = spark.createDataFrame(
+        [(n, n % 3, None if n % 4 == 0 else float(n * n), math.inf if n == 5 else float(-n), 2.0, None) for n in range(20)],
+        "k int, fold int, a double, b double, same double, none double").repartition(3)
+    columns = ["a", "b", "same", "none"]
+    statistics = column_statistics(wide, columns, F.col("fold"))
+    for fold in range(3):
+        prep = Preparation.of_statistics(columns, [numbers for n, numbers in statistics.items() if n != fold])
+        assert prep == Preparation.fit(wide.where(F.col("fold") != fold), columns)
+        known = [n for n in range(20) if n % 3 != fold and n % 4]
+        assert prep.fill[0] == pytest.approx(sum(n * n for n in known) / len(known)) and prep.hi[0] == max(known) ** 2
+        assert prep.fill[1] == (-sum(n for n in range(20) if n % 3 != fold) / (20 - len(range(fold, 20, 3))) if fold == 2 else math.inf)
+        assert prep.fill[2:] == [2.0, 0.0]
+        batches = {r["k"]: list(r["features"]) for r in prep.transform(wide, "k").collect()}
+        assert batches == {r["k"]: list(r["features"]) for r in prep.model().transform(wide).collect()}
+
+
 def test_profile_counts_what_is_there(spark):
     table = spark.createDataFrame([(1, math.nan, "x"), (2, 1.0, None), (None, None, "y")], "i int, d double, s string")
     found = [tuple(r) for r in A.table_profile({"t": table}).collect()]
