@@ -1,8 +1,11 @@
 """Streams stopped between arrivals and resumed from their checkpoint equal the batch result."""
 
+from pyspark.sql import functions as F
+
 from fincairn.operators.asof import latest_per_key, point_in_time_join
 from fincairn.plans import credit
-from fincairn.sources.files import read_raw
+from fincairn.plans.feature_build import written_blocks
+from fincairn.sources.files import read_raw, read_raw_tables
 from fincairn.streaming import jobs
 from helpers import multiset
 
@@ -52,3 +55,13 @@ def test_enriched_requests(spark, data_dir, tmp_path):
     expected = point_in_time_join(requests, stats, "driver_id", "event_timestamp", "event_timestamp",
                                   ["conv_rate", "acc_rate", "avg_daily_trips"], "created")
     assert multiset(found.collect()) == multiset(expected.select(found.columns).collect())
+
+
+def test_features_from_written_blocks_equal_the_feature_table(spark, data_dir, tmp_path):
+    tables = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    wide, model = credit.applicant_feature_table(tables)
+    blocks = written_blocks(spark, tables, model.vocabulary, str(tmp_path / "blocks"))
+    found = credit.features_for_applicants(tables["application_test"].withColumn("TARGET", F.lit(None).cast("int")), blocks, model)
+    assert found.columns == wide.columns
+    expected = wide.join(tables["application_test"].select(credit.KEY), credit.KEY, "left_semi").collect()
+    assert expected and multiset(found.collect(), 6) == multiset(expected, 6)
