@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import functions as F
 
 from fincairn.modeling import boosting
 from fincairn.operators.sampling import tail_validation_split
@@ -99,3 +100,15 @@ def test_tail_is_the_last_tenth_and_moves_no_wide_rows(spark, keys):
     assert held_out == sorted(keys, key=lambda k: (k is not None, k))[before_tail:]
     if len(set(keys) - {None}) == len(keys):
         assert "Join" not in marked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_fold_is_scored_without_its_own_labels(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id AS SK_ID_CURR", "cast(id % 7 < 3 AS int) AS TARGET", "cast(id % 7 AS double) AS a", "cast(id % 5 AS double) AS b").repartition(2).checkpoint()
+    monkeypatch.setattr(MJ, "feature_table", lambda *_: (rows, None))
+    before = {r.SK_ID_CURR: r for r in MJ.cross_validated_scores(spark, "", folds=2, rounds=3).collect()}
+    assert len(before) == 60 and all(r.label == (k % 7 < 3) and 0 <= r.probability <= 1 for k, r in before.items())
+    assert min(r.probability for r in before.values() if r.label) > max(r.probability for r in before.values() if not r.label)
+    changed = [k for k, r in before.items() if r.fold == 0]
+    rows = rows.withColumn("TARGET", F.when(F.col("SK_ID_CURR").isin(changed), 1 - F.col("TARGET")).otherwise(F.col("TARGET")))
+    after = {r.SK_ID_CURR: r for r in MJ.cross_validated_scores(spark, "", folds=2, rounds=3).collect()}
+    assert all(after[k].probability == before[k].probability for k in changed)
